@@ -24,10 +24,10 @@ def score_event_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_HOURLY_BARS_SQL = """
 SELECT event_type AS symbol,
        date_trunc('hour', ts) AT TIME ZONE 'UTC' AS bar_ts,
-       arg_min(value, (ts, event_id)) AS "open",
+       arg_min_null(value, (ts, event_id)) AS "open",
        max(value) AS high,
        min(value) AS low,
-       arg_max(value, (ts, event_id)) AS "close",
+       arg_max_null(value, (ts, event_id)) AS "close",
        count(*)::DOUBLE AS volume
 FROM events
 WHERE ts IS NOT NULL

@@ -290,3 +290,48 @@ SELECT symbol, bar_ts, "open", high, low, "close", volume, {TEST_MODEL_PREDICTIO
                           low NULLS FIRST, "close" NULLS FIRST, volume NULLS FIRST) - 1 AS row_idx
 FROM checked
 """
+
+PARSE_BAR_JSON_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN json_valid(v) THEN json_extract_string(v, '$."1. open"') END AS open_text,
+       CASE WHEN json_valid(v) THEN json_extract_string(v, '$."2. high"') END AS high_text,
+       CASE WHEN json_valid(v) THEN json_extract_string(v, '$."3. low"') END AS low_text,
+       CASE WHEN json_valid(v) THEN json_extract_string(v, '$."4. close"') END AS close_text,
+       CASE WHEN json_valid(v) THEN json_extract_string(v, '$."5. volume"') END AS volume_text
+FROM (SELECT *, try(decode("value")) AS v FROM quote_messages)
+"""
+
+CAST_BAR_NUMBERS_SQL = f"""
+SELECT topic, "partition", "offset",
+       TRY_CAST(trim(open_text) AS DOUBLE) AS "open", TRY_CAST(trim(high_text) AS DOUBLE) AS high,
+       TRY_CAST(trim(low_text) AS DOUBLE) AS low, TRY_CAST(trim(close_text) AS DOUBLE) AS "close",
+       TRY_CAST(trim(volume_text) AS DOUBLE) AS volume
+FROM ({PARSE_BAR_JSON_SQL})
+"""
+
+PARSE_FEATURE_LINES_SQL = SELECT_FEATURES_SQL
+
+SCORE_SAVED_MODEL_SQL = _WITH + """
+, m AS (SELECT * FROM models WHERE status = 'active' ORDER BY trained_at DESC, model_id DESC LIMIT 1)
+SELECT c.symbol, c.bar_ts, c."open", c.high, c.low, c."close", c.volume,
+       CASE WHEN isfinite(c."open") AND isfinite(c.high) AND isfinite(c.low) AND isfinite(c.volume)
+            THEN round_even((m.intercept + m.w_open * c."open" + m.w_high * c.high + m.w_low * c.low
+                             + m.w_volume * c.volume) * 100, 0) / 100 END AS predicted_close,
+       m.model_id
+FROM checked c CROSS JOIN m
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = _WITH + """
+SELECT c.topic, c."partition", c."offset",
+       CASE WHEN q."value" IS NULL OR octet_length(q."value") = 0 THEN 'no_value'
+            WHEN NOT COALESCE(CASE WHEN json_valid(try(decode(q."value")))
+                                   THEN json_type(try(decode(q."value"))) = 'OBJECT' END, false)
+                THEN 'bad_json'
+            WHEN c.bar_ts IS NULL THEN 'no_time'
+            WHEN c.symbol IS NULL THEN 'no_symbol'
+            WHEN NOT c.valid THEN 'bad_number'
+       END AS reason
+FROM checked c
+JOIN (SELECT DISTINCT topic, "partition", "offset", "value" FROM quote_messages) q
+  ON q.topic = c.topic AND q."partition" = c."partition" AND q."offset" = c."offset"
+"""
