@@ -15,6 +15,7 @@ from quotecast.functions.bars import FEATURE_COLUMNS, NUMBER_COLUMNS, all_finite
 from quotecast.functions.model import TEST_MODEL, LinearModel, predicted_close, raw_estimate, round_cents
 
 MODEL_COLUMNS = ["intercept", "w_open", "w_high", "w_low", "w_volume"]
+SCORED_BAR_COLUMNS = ["symbol", "bar_ts", *NUMBER_COLUMNS, "predicted_close"]
 # Upper bound on how many registry models one comparison pass scores.
 MAX_COMPARED_MODELS = 500
 
