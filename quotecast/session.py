@@ -67,3 +67,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def ship_code_by_value() -> None:
+    """Pickle this package's functions by value when they run in Python workers.
+
+    Executors then need only PySpark, pandas and NumPy installed, not this
+    package, which keeps ``mapInPandas`` and pandas UDF jobs self-contained
+    however the cluster was started.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    if package not in _SHIPPED:
+        cloudpickle.register_pickle_by_value(package)
+        _SHIPPED.append(package)
+
+
+_SHIPPED: list = []

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotecast.session import ship_code_by_value
+
 PAYLOAD_SCHEMA = (
     "symbol string, request_url string, fetched_at timestamp, status_code int, body string, error string"
 )
@@ -78,5 +80,6 @@ def fetch_payloads(
     At most ``max_parallel_requests`` tasks fetch at once.  A retried task
     fetches its rows again, which the API treats as new requests.
     """
+    ship_code_by_value()
     spread = urls.repartition(max(1, int(max_parallel_requests)), "symbol")
     return spread.mapInPandas(_fetcher(api_key, timeout_seconds, strict), PAYLOAD_SCHEMA)
