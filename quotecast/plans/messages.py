@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quotecast.functions.model import TEST_MODEL
 from quotecast.operators import messages as msg
-from quotecast.operators import positions, quality, scoring, versions
+from quotecast.operators import external, positions, quality, scoring, versions
+from quotecast.scorers import LinearFrameModel
 from quotecast.plans.sql_parts import PARSED_RECORDS_CTE, TEST_MODEL_PREDICTION
 from quotecast.session import new_work_dir, work_root
 from quotecast.sources.tables import read_table
@@ -335,3 +336,28 @@ FROM checked c
 JOIN (SELECT DISTINCT topic, "partition", "offset", "value" FROM quote_messages) q
   ON q.topic = c.topic AND q."partition" = c."partition" AND q."offset" = c."offset"
 """
+
+
+def score_with_command(spark: SparkSession, data_dir: str, command: list[str] | None = None) -> DataFrame:
+    """Every parsed bar scored by an outside program reading feature lines.
+
+    By default the program is the bundled line scorer holding the fixed test
+    model's weights.
+    """
+    cmd = command or external.line_scorer_command(TEST_MODEL)
+    return external.score_with_command(_bars(spark, data_dir), cmd)
+
+
+def score_with_python_model(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
+    """Every parsed bar scored by a model object's ``predict`` on a pandas frame.
+
+    By default the object is a linear model holding the fixed test model's weights.
+    """
+    if model is None:
+        m = TEST_MODEL
+        model = LinearFrameModel(m.intercept, m.w_open, m.w_high, m.w_low, m.w_volume)
+    return external.score_with_python_model(_bars(spark, data_dir), model)
+
+
+SCORE_WITH_COMMAND_SQL = PREDICT_CLOSE_SQL
+SCORE_WITH_PYTHON_MODEL_SQL = PREDICT_CLOSE_SQL
