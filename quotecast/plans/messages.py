@@ -16,6 +16,7 @@ from quotecast.operators import external, positions, quality, scoring, versions
 from quotecast.scorers import LinearFrameModel
 from quotecast.plans.sql_parts import PARSED_RECORDS_CTE, TEST_MODEL_PREDICTION
 from quotecast.session import new_work_dir, work_root
+from quotecast.sources import csv_files
 from quotecast.sources.tables import read_table
 
 
@@ -361,3 +362,17 @@ def score_with_python_model(spark: SparkSession, data_dir: str, model=None) -> D
 
 SCORE_WITH_COMMAND_SQL = PREDICT_CLOSE_SQL
 SCORE_WITH_PYTHON_MODEL_SQL = PREDICT_CLOSE_SQL
+
+
+def score_messages_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch job: parse every record, score it and write the scored bars as CSV.
+
+    The output folder is replaced; the result is the written CSV read back.
+    """
+    out = out_dir or new_work_dir(spark, "scored-batch")
+    scored = scoring.predict_close(_bars(spark, data_dir), TEST_MODEL)
+    csv_files.write_scored_csv(scored, out, mode="overwrite")
+    return csv_files.read_scored_csv(spark, out).select(*scoring.SCORED_BAR_COLUMNS)
+
+
+SCORE_MESSAGES_BATCH_SQL = PREDICT_CLOSE_SQL
