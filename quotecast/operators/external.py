@@ -101,11 +101,16 @@ def score_with_python_model(bars: DataFrame, model) -> DataFrame:
     if not hasattr(model, "predict"):
         raise ValueError("model must have a predict(frame) method")
     ship_code_by_value()
-    shared = bars.sparkSession.sparkContext.broadcast(model)
+    from pyspark import cloudpickle
+
+    # cloudpickle also carries classes defined in a notebook or a function.
+    shared = bars.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     @F.pandas_udf(T.DoubleType())
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        m = shared.value
+        import pickle
+
+        m = pickle.loads(shared.value)
         for frame in batches:
             values = frame[FEATURE_COLUMNS].astype("float64")
             usable = np.isfinite(values.to_numpy()).all(axis=1)

@@ -69,10 +69,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def parse_bar_text(messages: DataFrame, value_schema: T.StructType = MESSAGE_VALUE_SCHEMA) -> DataFrame:
     """The five numbered string members of each record's value, as written."""
     require_message_fields(value_schema)
-    j = bar_fields(utf8_text(F.col("value")), value_schema)
-    return messages.select(
+    parsed = messages.select(*RECORD_ID, bar_fields(utf8_text(F.col("value")), value_schema).alias("_j"))
+    return parsed.select(
         *RECORD_ID,
-        *[j.getField(field).alias(name) for field, name in zip(BAR_FIELDS, TEXT_COLUMNS)],
+        *[F.col("_j").getField(field).alias(name) for field, name in zip(BAR_FIELDS, TEXT_COLUMNS)],
     )
 
 
@@ -119,12 +119,20 @@ def parse_records(
     require_message_fields(value_schema)
     keep = ["topic", "partition", "offset", "timestamp"] if keep is None else keep
     _require_columns(messages, ["key", "value"] + keep)
-    j = bar_fields(utf8_text(F.col("value")), value_schema)
-    fields = messages.select(
+    # Parse each value once into a struct column, then read its members in a
+    # second projection; reading members straight off the parse would let the
+    # optimizer split it into one JSON parse per member.
+    parsed_json = messages.select(
         *keep,
         utf8_text(F.col("key")).alias("_key"),
-        clean_symbol(j.getField(SYMBOL_FIELD)).alias("symbol") if SYMBOL_FIELD in value_schema.fieldNames()
-        else F.lit(None).cast("string").alias("symbol"),
+        bar_fields(utf8_text(F.col("value")), value_schema).alias("_j"),
+    )
+    j = F.col("_j")
+    has_symbol = SYMBOL_FIELD in value_schema.fieldNames()
+    fields = parsed_json.select(
+        *keep,
+        "_key",
+        clean_symbol(j.getField(SYMBOL_FIELD)).alias("symbol") if has_symbol else F.lit(None).cast("string").alias("symbol"),
         *[to_double(j.getField(f)).alias(n) for f, n in zip(BAR_FIELDS, NUMBER_COLUMNS)],
     )
     zoned = with_zone(fields, tickers)

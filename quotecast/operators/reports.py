@@ -95,14 +95,15 @@ def prediction_bins(scored: DataFrame, max_bins: int = 20) -> DataFrame:
         F.struct(F.col("_lo").alias("_lo"), F.col("_hi").alias("_hi")).alias("_lo_hi"),
     ).select("_s_symbol", F.element_at(fits, 1).alias("_step"))
     joined = usable.join(per_symbol, F.col("symbol").eqNullSafe(F.col("_s_symbol")), "inner")
-    start = (F.floor(F.col("_c") / F.col("_step")) * F.col("_step")).cast("double") / F.lit(100.0)
+    # Edges are whole cents divided once by 100, so 101.40 + 0.20 reads 101.6.
+    start_cents = F.floor(F.col("_c") / F.col("_step")) * F.col("_step")
     return joined.select(
         "symbol",
         "bar_ts",
         "predicted_close",
         "close",
-        start.alias("bin_start"),
-        (start + F.col("_step").cast("double") / F.lit(100.0)).alias("bin_end"),
+        (start_cents.cast("double") / F.lit(100.0)).alias("bin_start"),
+        ((start_cents + F.col("_step")).cast("double") / F.lit(100.0)).alias("bin_end"),
     )
 
 

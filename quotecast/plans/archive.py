@@ -201,7 +201,7 @@ chosen AS (
 binned AS (
     SELECT u.symbol, u.bar_ts, u.predicted_close, u."close",
            (floor(u.c / ch.step) * ch.step)::DOUBLE / 100.0 AS bin_start,
-           (floor(u.c / ch.step) * ch.step)::DOUBLE / 100.0 + ch.step::DOUBLE / 100.0 AS bin_end
+           (floor(u.c / ch.step) * ch.step + ch.step)::DOUBLE / 100.0 AS bin_end
     FROM usable u JOIN chosen ch ON u.symbol IS NOT DISTINCT FROM ch.symbol
 )
 """
