@@ -175,7 +175,9 @@ SELECT symbol, bar_ts,
        arg_max_null(predicted_close, k) AS predicted_close, arg_max_null(batch_id, k) AS batch_id,
        arg_max_null(written_at, k) AS written_at
 FROM (
-    SELECT *, (written_at, batch_id, volume, "close", "open", high, low, predicted_close) AS k
+    SELECT *, (written_at IS NOT NULL, written_at, batch_id IS NOT NULL, batch_id, volume IS NOT NULL, volume,
+               "close" IS NOT NULL, "close", "open" IS NOT NULL, "open", high IS NOT NULL, high,
+               low IS NOT NULL, low, predicted_close IS NOT NULL, predicted_close) AS k
     FROM scored_bars
 )
 GROUP BY symbol, bar_ts
