@@ -119,22 +119,21 @@ def parse_records(
     require_message_fields(value_schema)
     keep = ["topic", "partition", "offset", "timestamp"] if keep is None else keep
     _require_columns(messages, ["key", "value"] + keep)
-    # Parse each value once into a struct column, then read its members in a
-    # second projection; reading members straight off the parse would let the
-    # optimizer split it into one JSON parse per member.
-    parsed_json = messages.select(
-        *keep,
-        utf8_text(F.col("key")).alias("_key"),
-        bar_fields(utf8_text(F.col("value")), value_schema).alias("_j"),
+    # Parse each value once, and hand the members on through a one-row
+    # generator.  Reading members straight off ``from_json`` lets the optimizer
+    # split the parse into one per member, and it pushes filters on parsed
+    # fields below a plain projection by inlining the parse into every
+    # predicate; neither crosses a generator's output.
+    has_symbol = SYMBOL_FIELD in value_schema.fieldNames()
+    with_json = messages.select(
+        *keep, "key", bar_fields(utf8_text(F.col("value")), value_schema).alias("_j")
     )
     j = F.col("_j")
-    has_symbol = SYMBOL_FIELD in value_schema.fieldNames()
-    fields = parsed_json.select(
-        *keep,
-        "_key",
-        clean_symbol(j.getField(SYMBOL_FIELD)).alias("symbol") if has_symbol else F.lit(None).cast("string").alias("symbol"),
+    members = F.struct(
+        (clean_symbol(j.getField(SYMBOL_FIELD)) if has_symbol else F.lit(None).cast("string")).alias("symbol"),
         *[to_double(j.getField(f)).alias(n) for f, n in zip(BAR_FIELDS, NUMBER_COLUMNS)],
     )
+    fields = with_json.select(*keep, utf8_text(F.col("key")).alias("_key"), F.inline(F.array(members)))
     zoned = with_zone(fields, tickers)
     parsed = zoned.select(
         *keep,

@@ -228,3 +228,22 @@ def test_saved_model_scores(spark, scratch):
 def test_linear_model_from_row():
     m = LinearModel.from_row(type("R", (), {"__getitem__": lambda s, k: {"intercept": 1, "w_open": 2, "w_high": 3, "w_low": 4, "w_volume": 5, "model_id": 9}[k], "asDict": lambda s: {"model_id": 9}})())
     assert m.weights == [2.0, 3.0, 4.0, 5.0] and m.model_id == 9
+
+
+def test_symbol_models_score_their_own_bars(spark, small_dir):
+    from quotecast.plans import models
+
+    scored = models.score_bars_by_symbol_model(spark, small_dir, min_rows=30)
+    fits = {r.symbol: r for r in models.fit_close_model_per_symbol(spark, small_dir, 30).collect()}
+    rows = scored.collect()
+    assert len(rows) == spark.read.parquet(f"{small_dir}/quote_messages.parquet").count()
+    checked = 0
+    for r in rows:
+        if r.model_scope != "symbol" or r.predicted_close is None:
+            continue
+        f = fits[r.symbol]
+        x = f.intercept + f.w_open * r.open + f.w_high * r.high + f.w_low * r.low + f.w_volume * r.volume
+        assert r.predicted_close == float(np.rint(x * 100) / 100)
+        checked += 1
+    assert checked > 0
+    assert {r.model_scope for r in rows if r.symbol is None} <= {"global"}
