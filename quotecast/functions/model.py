@@ -2,7 +2,7 @@
 
 close ~ intercept + w_open*open + w_high*high + w_low*low + w_volume*volume.
 The terms are added left to right in doubles and the result is rounded to
-cents half to even, which is how the original scorer printed its numbers.
+cents half to even, the way scored prices are published.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class LinearModel:
 
 
 # Fixed test model: intercept 0.777, weights open -0.56, high 0.78, low 0.78,
-# volume 0.001.  It approximates the scorer whose pickled model is lost.
+# volume 0.001.  Used by the checks and as the default scoring model.
 TEST_MODEL = LinearModel(0.777, -0.56, 0.78, 0.78, 0.001)
 
 

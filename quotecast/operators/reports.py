@@ -1,6 +1,6 @@
 """Tables behind the analysis charts of scored bars.
 
-Each chart of the original notebook becomes the table it draws: the predicted
+Each analysis chart is served by the table it draws: the predicted
 series, a calibration curve over predicted-close bins, actual against
 predicted close, and both against the feature vector.  Bins are computed
 per symbol with one aggregation and attached back through a join on the

@@ -156,3 +156,18 @@ def attach_predictions(indexed: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
+
+
+def load_spark_ml_model(path: str) -> LinearModel:
+    """Coefficients of a saved Spark ML ``LinearRegressionModel`` as a ``LinearModel``.
+
+    The model must have been fitted on the features open, high, low, volume in
+    that order; scoring then stays a column expression.
+    """
+    from pyspark.ml.regression import LinearRegressionModel
+
+    fitted = LinearRegressionModel.load(path)
+    weights = [float(w) for w in fitted.coefficients]
+    if len(weights) != len(FEATURE_COLUMNS):
+        raise ValueError(f"expected {len(FEATURE_COLUMNS)} coefficients, found {len(weights)}")
+    return LinearModel(float(fitted.intercept), *weights)

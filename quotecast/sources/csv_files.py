@@ -1,4 +1,4 @@
-"""Scored bars as CSV files in the original scorer's column layout.
+"""Scored bars as CSV files in the legacy scored-output column layout.
 
 Header: Open,High,Low,Close,Volume,Date,Predicted Close Price,Symbol.  Date is
 ISO-8601 text with a UTC offset, null is an empty field.  The scan maps the

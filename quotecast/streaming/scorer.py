@@ -51,7 +51,7 @@ def csv_batch_sink(out_dir: str, keep: str = "all"):
 
     ``keep="all"`` writes ``<out_dir>/batch_id=N`` (replaced on replay) so the
     folder holds every batch; ``keep="latest"`` overwrites ``out_dir`` itself,
-    leaving only the last batch, as the original job did.  An empty batch
+    leaving only the last batch (the legacy single-folder layout).  An empty batch
     writes nothing and removes nothing.
     """
     if keep not in KEEP_MODES:

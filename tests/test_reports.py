@@ -78,7 +78,7 @@ def test_csv_header_order_and_replace(spark, odd_dir, scratch):
 def test_csv_without_symbol_column_reads_null(spark, scratch):
     path = f"{scratch}/ref"
     os.makedirs(path)
-    # A seven-column file in the original layout, made up for the test.
+    # A seven-column file in the legacy layout, made up for the test.
     with open(f"{path}/part-0.csv", "w") as fh:
         fh.write("Open,High,Low,Close,Volume,Date,Predicted Close Price\n")
         fh.write("1733.58,1733.58,1733.58,1733.58,375.0,2020-12-24T11:13:00.000+05:30,1734.36\n")

@@ -61,7 +61,7 @@ def test_bins_reject_too_few(spark):
 
 
 def test_sample_rows_within_a_cent():
-    # Rows of the original scorer's sample output: open, high, low, predicted close.
+    # Published sample rows of the legacy scorer: open, high, low, predicted close.
     sample = [
         (1733.58, 1733.58, 1733.58, 1734.36),
         (1733.2177, 1734.165, 1732.7, 1734.33),
