@@ -48,7 +48,7 @@ def _fetcher(api_key: str | None, timeout_seconds: float, strict: bool):
                 full = url
                 if api_key and url.lower().startswith(("http://", "https://")):
                     full = url + ("&" if "?" in url else "?") + urllib.parse.urlencode({"apikey": api_key})
-                fetched_at = pd.Timestamp(time.time(), unit="s", tz="UTC")
+                fetched_at = pd.Timestamp(time.time(), unit="s", tz="UTC").floor("us")
                 status, body, error = None, None, None
                 try:
                     with urllib.request.urlopen(full, timeout=timeout_seconds) as resp:
