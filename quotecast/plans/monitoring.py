@@ -3,12 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotecast.operators import payloads as pl
-from quotecast.operators import quality
+from quotecast.operators import quality, versions
+from quotecast.operators.messages import valid_records
+from quotecast.plans.sql_parts import PARSED_RECORDS_CTE
 from quotecast.sources.tables import read_table
 
 
+def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and local minute of the day: days with a final bar, mean and total volume."""
+    messages = read_table(spark, data_dir, "quote_messages")
+    tickers = read_table(spark, data_dir, "tickers")
+    final = versions.latest_versions(valid_records(messages, tickers))
+    return quality.intraday_volume_profile(final, tickers)
+
+
+def stale_symbols(spark: SparkSession, data_dir: str, threshold_seconds: float = 86_400.0) -> DataFrame:
+    """Active symbols without a valid bar in the day before the topic's latest publish time."""
+    messages = read_table(spark, data_dir, "quote_messages")
+    tickers = read_table(spark, data_dir, "tickers")
+    as_of = messages.agg(F.max("timestamp").alias("t")).collect()[0]["t"]
+    return quality.stale_symbols(valid_records(messages, tickers), tickers, as_of, threshold_seconds)
+
+
 def topic_partition_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, offset range, missing offsets and the largest publish step."""
     return quality.topic_partition_gaps(read_table(spark, data_dir, "quote_messages"))
@@ -57,3 +76,28 @@ SELECT symbol, count(*) AS n,
 FROM timed WHERE newest IS NOT NULL
 GROUP BY symbol
 """
+
+INTRADAY_VOLUME_PROFILE_SQL = "WITH " + PARSED_RECORDS_CTE + """,
+final AS (
+    SELECT symbol, bar_ts, arg_max(volume, ("timestamp", topic, "partition", "offset")) AS volume
+    FROM checked WHERE valid GROUP BY symbol, bar_ts
+),
+local AS (
+    SELECT f.symbol, f.volume,
+           (hour(timezone(COALESCE(t.source_tz, 'UTC'), f.bar_ts)) * 60
+            + minute(timezone(COALESCE(t.source_tz, 'UTC'), f.bar_ts)))::INTEGER AS minute_of_day
+    FROM final f LEFT JOIN tickers t ON t.symbol = f.symbol
+)
+SELECT symbol, minute_of_day, count(*) AS n_days, avg(volume) AS mean_volume, sum(volume) AS total_volume,
+       lpad((minute_of_day // 60)::VARCHAR, 2, '0') || ':' || lpad((minute_of_day % 60)::VARCHAR, 2, '0') AS local_time
+FROM local GROUP BY symbol, minute_of_day
+"""
+
+STALE_SYMBOLS_SQL = "WITH " + PARSED_RECORDS_CTE + """,
+newest AS (SELECT symbol, max(bar_ts) AS newest_bar_ts FROM checked WHERE valid GROUP BY symbol),
+as_of AS (SELECT max("timestamp") AS as_of FROM quote_messages)
+SELECT t.symbol, t.exchange, n.newest_bar_ts, a.as_of,
+       (epoch_us(a.as_of) - epoch_us(n.newest_bar_ts) - 60000000) / 1e6 AS staleness_seconds
+FROM tickers t LEFT JOIN newest n ON n.symbol = t.symbol CROSS JOIN as_of a
+WHERE t.active AND (n.newest_bar_ts IS NULL OR (epoch_us(a.as_of) - epoch_us(n.newest_bar_ts) - 60000000) / 1e6 > 86400)
+"""

@@ -117,3 +117,18 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
 def test_scoring_keeps_row_count(spark, odd_dir):
     bars = messages.parse_bars(spark, odd_dir)
     assert scoring.predict_close(bars).count() == read_table(spark, odd_dir, "quote_messages").count()
+
+
+def test_local_dates_ignore_the_session_zone(spark, small_dir):
+    base = rows_of_job(messages.missing_minutes, spark, small_dir)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        moved = rows_of_job(messages.missing_minutes, spark, small_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert moved == base
+
+
+def rows_of_job(job, spark, data_dir):
+    return sorted((r.symbol, r.gap_start.timestamp(), r.gap_end.timestamp(), r.missing_minutes)
+                  for r in job(spark, data_dir).collect())
