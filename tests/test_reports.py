@@ -132,3 +132,18 @@ def test_local_dates_ignore_the_session_zone(spark, small_dir):
 def rows_of_job(job, spark, data_dir):
     return sorted((r.symbol, r.gap_start.timestamp(), r.gap_end.timestamp(), r.missing_minutes)
                   for r in job(spark, data_dir).collect())
+
+
+def test_event_hours_ignore_the_session_zone(spark, small_dir):
+    from quotecast.plans import event_bars
+
+    def hours():
+        return sorted(r[0] for r in event_bars.event_hourly_bars(spark, small_dir).selectExpr("unix_micros(bar_ts)").collect())
+
+    base = hours()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        moved = hours()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert moved == base
