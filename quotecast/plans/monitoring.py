@@ -20,6 +20,14 @@ def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.intraday_volume_profile(final, tickers)
 
 
+def symbol_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and local trading day: count, mean and volatility of one-minute log returns."""
+    messages = read_table(spark, data_dir, "quote_messages")
+    tickers = read_table(spark, data_dir, "tickers")
+    final = versions.latest_versions(valid_records(messages, tickers))
+    return quality.daily_return_volatility(final, tickers)
+
+
 def stale_symbols(spark: SparkSession, data_dir: str, threshold_seconds: float = 86_400.0) -> DataFrame:
     """Active symbols without a valid bar in the day before the topic's latest publish time."""
     messages = read_table(spark, data_dir, "quote_messages")
@@ -101,3 +109,19 @@ SELECT t.symbol, t.exchange, n.newest_bar_ts, a.as_of,
 FROM tickers t LEFT JOIN newest n ON n.symbol = t.symbol CROSS JOIN as_of a
 WHERE t.active AND (n.newest_bar_ts IS NULL OR (epoch_us(a.as_of) - epoch_us(n.newest_bar_ts) - 60000000) / 1e6 > 86400)
 """
+
+SYMBOL_RETURN_VOLATILITY_SQL = "WITH " + PARSED_RECORDS_CTE + """,
+final AS (
+    SELECT symbol, bar_ts, arg_max("close", ("timestamp", topic, "partition", "offset")) AS "close"
+    FROM checked WHERE valid GROUP BY symbol, bar_ts
+),
+days AS (
+    SELECT f.*, CAST(timezone(COALESCE(t.source_tz, 'UTC'), f.bar_ts) AS DATE) AS "day"
+    FROM final f LEFT JOIN tickers t ON t.symbol = f.symbol
+),
+rets AS (
+    SELECT symbol, "day", ln("close" / lag("close") OVER (PARTITION BY symbol, "day" ORDER BY bar_ts)) AS r FROM days
+)
+SELECT symbol, "day", count(*) AS n_returns, avg(r) AS mean_return, stddev_samp(r) AS volatility
+FROM rets WHERE r IS NOT NULL GROUP BY symbol, "day"
+"""
