@@ -128,3 +128,68 @@ def test_upsert_rerun_changes_nothing(spark, small_dir, scratch):
     valid = msg.valid_records(read_table(spark, small_dir, "quote_messages"), read_table(spark, small_dir, "tickers"))
     table_ops.merge_bars(spark, valid.filter(F.col("timestamp") >= F.lit("2024-02-26").cast("timestamp")), path)
     assert sorted(map(repr, table_ops.read_bars_table(spark, path).collect())) == before
+
+
+def _run_monitor(spark, df, base, name):
+    from quotecast.streaming import monitors
+
+    query = (
+        df.writeStream.queryName(name)
+        .outputMode("update")
+        .foreachBatch(monitors.update_log_sink(f"{base}/out"))
+        .option("checkpointLocation", f"{base}/cp")
+        .trigger(availableNow=True)
+        .start()
+    )
+    sc.run_available_now(query)
+    return query
+
+
+def test_monitors_over_many_batches_equal_batch(spark, small_dir, scratch):
+    from quotecast.streaming import monitors
+
+    broker = f"{scratch}/topics"
+    topic.publish(read_table(spark, small_dir, "quote_messages"), broker, "q", max_records_per_file=250)
+    tickers = read_table(spark, small_dir, "tickers")
+    batch_msgs = read_table(spark, small_dir, "quote_messages")
+
+    stream = topic.read_message_stream(spark, broker, "q", max_files_per_trigger=1)
+    q = _run_monitor(spark, monitors.latest_bar_per_symbol(stream, tickers), f"{scratch}/latest", "t_latest")
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) > 1
+    got = monitors.read_latest_versions(spark, f"{scratch}/latest/out", ["symbol"], streams.LATEST_BAR_SCHEMA)
+    want = monitors.latest_bar_per_symbol(batch_msgs, tickers)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
+
+    stream = topic.read_message_stream(spark, broker, "q", max_files_per_trigger=1)
+    _run_monitor(spark, monitors.hourly_errors(stream, tickers), f"{scratch}/errors", "t_errors")
+    got = monitors.read_latest_versions(
+        spark, f"{scratch}/errors/out", ["symbol", "window_start"], streams.ERROR_WINDOW_SCHEMA
+    )
+    want = monitors.hourly_errors(batch_msgs, tickers)
+    g = {(r.symbol, r.window_start): r for r in got.collect()}
+    w = {(r.symbol, r.window_start): r for r in want.collect()}
+    assert g.keys() == w.keys()
+    for k in w:
+        assert g[k].n == w[k].n
+        assert abs(g[k].mae - w[k].mae) < 1e-9 and abs(g[k].bias - w[k].bias) < 1e-9
+
+
+def test_dedup_across_batches(spark, small_dir, scratch):
+    from quotecast.streaming import monitors
+
+    broker = f"{scratch}/topics"
+    msgs = read_table(spark, small_dir, "quote_messages")
+    topic.publish(msgs, broker, "q", max_records_per_file=300)
+    topic.publish(msgs, broker, "q", max_records_per_file=300)  # every record again, in later files
+    stream = topic.read_message_stream(spark, broker, "q", max_files_per_trigger=2)
+    query = (
+        monitors.dedup_records(stream)
+        .writeStream.format("parquet")
+        .option("path", f"{scratch}/out")
+        .option("checkpointLocation", f"{scratch}/cp")
+        .trigger(availableNow=True)
+        .start()
+    )
+    sc.run_available_now(query)
+    out = spark.read.parquet(f"{scratch}/out")
+    assert out.count() == msgs.select("topic", "partition", "offset").distinct().count()
