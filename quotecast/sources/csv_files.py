@@ -24,7 +24,8 @@ CSV_COLUMNS = [
     ("symbol", "Symbol"),
 ]
 SCORED_CSV_COLUMNS = [name for name, _ in CSV_COLUMNS]
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Numeric offset even for UTC (+00:00 rather than Z); microseconds keep the round trip exact.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 CSV_SCHEMA = T.StructType(
     [
         T.StructField(header, T.TimestampType() if name == "bar_ts" else T.StringType() if name == "symbol" else T.DoubleType())

@@ -147,3 +147,12 @@ def test_event_hours_ignore_the_session_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert moved == base
+
+
+def test_csv_dates_carry_a_numeric_offset(spark, small_dir, scratch):
+    archive.write_scored_csv(spark, small_dir, f"{scratch}/csv")
+    first = sorted(glob.glob(f"{scratch}/csv/part-*.csv"))[0]
+    with open(first) as fh:
+        fh.readline()
+        line = fh.readline()
+    assert "+00:00" in line
