@@ -125,9 +125,8 @@ def parse_records(
     # fields below a plain projection by inlining the parse into every
     # predicate; neither crosses a generator's output.
     has_symbol = SYMBOL_FIELD in value_schema.fieldNames()
-    with_json = messages.select(
-        *keep, "key", bar_fields(utf8_text(F.col("value")), value_schema).alias("_j")
-    )
+    carried = keep + ([] if "key" in keep else ["key"])
+    with_json = messages.select(*carried, bar_fields(utf8_text(F.col("value")), value_schema).alias("_j"))
     j = F.col("_j")
     members = F.struct(
         (clean_symbol(j.getField(SYMBOL_FIELD)) if has_symbol else F.lit(None).cast("string")).alias("symbol"),

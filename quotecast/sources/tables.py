@@ -26,10 +26,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     is by definition small, so the extra shuffle is cheap.  Large inputs
     already have enough splits and pass through unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool | None = None) -> DataFrame:
