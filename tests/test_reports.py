@@ -156,3 +156,20 @@ def test_csv_dates_carry_a_numeric_offset(spark, small_dir, scratch):
         fh.readline()
         line = fh.readline()
     assert "+00:00" in line
+
+
+def test_report_tables_match_their_jobs(spark, odd_dir, scratch):
+    listing = {r.table: r for r in archive.scored_report_tables(spark, odd_dir, f"{scratch}/reports").collect()}
+    jobs = {
+        "predicted_series": archive.predicted_series,
+        "mean_close_by_bin": archive.mean_close_by_bin,
+        "actual_vs_predicted": archive.actual_vs_predicted,
+        "features_vs_close": archive.features_vs_close,
+        "features_vs_prices": archive.features_vs_prices,
+    }
+    assert set(listing) == set(jobs)
+    for name, job in jobs.items():
+        written = spark.read.parquet(f"{scratch}/reports/{name}")
+        expected = job(spark, odd_dir)
+        assert listing[name].rows == written.count() == expected.count()
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, expected.select(*written.columns).collect()))

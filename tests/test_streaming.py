@@ -75,9 +75,27 @@ def test_empty_batch_writes_nothing(spark, small_dir, scratch):
 
 
 def test_keep_latest_leaves_last_batch(spark, small_dir, scratch):
-    out = streams.stream_score_keep_latest(spark, small_dir, batches=3)
-    total = read_table(spark, small_dir, "quote_messages").count()
-    assert 0 < out.count() < total
+    broker = f"{scratch}/topics"
+    msgs = read_table(spark, small_dir, "quote_messages")
+    topic.publish(msgs.limit(40), broker, "q")
+    stream = topic.read_message_stream(spark, broker, "q", max_files_per_trigger=1)
+    scored = sc.scored_stream(stream, read_table(spark, small_dir, "tickers"))
+    query = sc.start_scoring(scored, f"{scratch}/out", f"{scratch}/cp", "t_latest_mode", keep="latest")
+    try:
+        query.processAllAvailable()
+        last = msgs.orderBy("topic", "partition", "offset").limit(7)
+        topic.publish(last, broker, "q")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    out = sc.read_scored_output(spark, f"{scratch}/out")
+    assert same(out, batch_scored_of(spark, last, small_dir))
+    assert streams.stream_score_keep_latest(spark, small_dir, batches=3).count() < msgs.count()
+
+
+def batch_scored_of(spark, messages, data_dir):
+    bars = msg.parse_bars(messages, read_table(spark, data_dir, "tickers"))
+    return scoring.predict_close(bars).select(*COLS)
 
 
 def test_restart_and_rerun(spark, small_dir):
