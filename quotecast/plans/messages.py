@@ -80,9 +80,16 @@ def round_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_saved_model(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
-    """Every parsed bar scored with a model from the ``models`` registry."""
-    return scoring.score_with_registry(_bars(spark, data_dir), read_table(spark, data_dir, "models"), model_id)
+def score_saved_model(
+    spark: SparkSession, data_dir: str, model_id: int | None = None, registry_dir: str | None = None
+) -> DataFrame:
+    """Every parsed bar scored with a saved model.
+
+    The model comes from the ``models`` table, or from a registry folder that
+    ``fit_close_model`` saved to when ``registry_dir`` is given.
+    """
+    registry = spark.read.parquet(registry_dir) if registry_dir else read_table(spark, data_dir, "models")
+    return scoring.score_with_registry(_bars(spark, data_dir), registry, model_id)
 
 
 # -- quality ------------------------------------------------------------------

@@ -247,3 +247,13 @@ def test_symbol_models_score_their_own_bars(spark, small_dir):
         checked += 1
     assert checked > 0
     assert {r.model_scope for r in rows if r.symbol is None} <= {"global"}
+
+
+def test_fitted_model_is_loadable_by_the_scoring_job(spark, small_dir, scratch):
+    from quotecast.plans import messages, models
+
+    fit = models.fit_close_model(spark, small_dir, registry_dir=f"{scratch}/registry", model_id=5).collect()[0]
+    scored = messages.score_saved_model(spark, small_dir, model_id=5, registry_dir=f"{scratch}/registry")
+    row = scored.filter(F.col("predicted_close").isNotNull()).first()
+    x = fit.intercept + fit.w_open * row.open + fit.w_high * row.high + fit.w_low * row.low + fit.w_volume * row.volume
+    assert row.model_id == 5 and row.predicted_close == float(np.rint(x * 100) / 100)
