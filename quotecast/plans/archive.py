@@ -93,7 +93,7 @@ def read_scored_csv(spark: SparkSession, data_dir: str, csv_dir: str | None = No
         csv_dir = new_work_dir(spark, "scored-csv-batches")
         scored = _scored(spark, data_dir)
         layout = scored.select(*[F.col(n).alias(h) for n, h in csv_files.CSV_COLUMNS], "batch_id")
-        writer = layout.write.mode("overwrite").partitionBy("batch_id").option("header", True)
+        writer = layout.write.partitionBy("batch_id").option("header", True)
         writer.option("timestampFormat", csv_files.CSV_TIMESTAMP_FORMAT).option("timeZone", "UTC").csv(csv_dir)
     return csv_files.read_scored_csv(spark, csv_dir)
 
@@ -116,7 +116,7 @@ def scored_report_tables(spark: SparkSession, data_dir: str, out_dir: str | None
         "features_vs_prices": reports.features_vs_prices(scored),
     }
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
     counts = [
         spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(f"{out}/{name}").alias("path"), "rows"

@@ -108,12 +108,10 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     # Materialise once so both outputs come from the same parse.
     staged = reasons.checkpoint(eager=True)
-    staged.filter(F.col("reason").isNull()).select(*msg.RECORD_ID, *msg.BAR_COLUMNS).write.mode("overwrite").parquet(
-        f"{out}/bars"
+    staged.filter(F.col("reason").isNull()).select(*msg.RECORD_ID, *msg.BAR_COLUMNS).write.parquet(f"{out}/bars")
+    staged.filter(F.col("reason").isNotNull()).select(*msg.MESSAGE_SCHEMA.fieldNames(), "reason").write.parquet(
+        f"{out}/quarantine"
     )
-    staged.filter(F.col("reason").isNotNull()).select(*msg.MESSAGE_SCHEMA.fieldNames(), "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
     bars = spark.read.parquet(f"{out}/bars").select(*msg.RECORD_ID, F.lit(None).cast("string").alias("reason"))
     bad = spark.read.parquet(f"{out}/quarantine").select(*msg.RECORD_ID, "reason")
     return bars.unionByName(bad)

@@ -218,7 +218,7 @@ def end_to_end_quote_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     broker = f"{base}/topics"
     payloads = read_table(spark, data_dir, "quote_payloads")
     topic.publish(pl.encode_messages(pl.explode_time_series(payloads, strict=False)), broker, QUOTE_TOPIC)
-    pl.unusable_payloads(payloads).write.mode("overwrite").parquet(f"{base}/quarantine")
+    pl.unusable_payloads(payloads).write.parquet(f"{base}/quarantine")
     stream = topic.read_message_stream(spark, broker, QUOTE_TOPIC)
     scored = sc.scored_stream(stream, _tickers(spark, data_dir), TEST_MODEL)
     query = sc.start_scoring(scored, f"{base}/out", f"{base}/checkpoint", "end_to_end_quote_scoring")
