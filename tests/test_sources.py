@@ -49,3 +49,15 @@ def test_spark_ml_model_scores_like_the_expression(spark, scratch):
     model = scoring.load_spark_ml_model(f"{scratch}/lr")
     assert len(model.weights) == 4
     assert scoring.predict_close(bars, model).filter(F.col("predicted_close").isNull()).count() == 0
+
+
+def test_command_line_runner(spark, small_dir, scratch, capsys):
+    from quotecast.__main__ import jobs, main
+
+    assert "latest_bar_versions" in jobs() and "stream_score_bars_to_csv" in jobs()
+    assert main(["--list"]) == 0
+    assert "parse_bars" in capsys.readouterr().out.split()
+    assert main(["republish_counts", small_dir, f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
+    with pytest.raises(Exception):
+        main(["republish_counts", small_dir, f"{scratch}/out"])  # the output folder already exists
