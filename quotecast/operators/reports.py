@@ -108,9 +108,17 @@ def prediction_bins(scored: DataFrame, max_bins: int = 20) -> DataFrame:
 
 
 def mean_close_by_bin(binned: DataFrame) -> DataFrame:
-    """Calibration curve: rows and mean actual close per symbol and bin."""
+    """Calibration curve: rows and mean actual close per symbol and bin.
+
+    Closes are summed as decimals (prices have few decimal places), so the
+    mean does not depend on the order partial sums meet in; a NaN or infinite
+    close falls back to the double mean, which carries it through.
+    """
+    odd = F.isnan("close") | (F.abs(F.col("close")) == F.lit(float("inf")))
+    exact = F.avg(F.col("close").cast("decimal(38,12)")).cast("double")
     return binned.groupBy("symbol", "bin_start", "bin_end").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.avg("close").alias("mean_close")
+        F.count(F.lit(1)).alias("n_rows"),
+        F.when(F.max(odd.cast("int")) == 1, F.avg("close")).otherwise(exact).alias("mean_close"),
     )
 
 

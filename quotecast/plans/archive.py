@@ -215,7 +215,9 @@ SELECT symbol, bar_ts, predicted_close, bin_start, bin_end FROM binned
 
 MEAN_CLOSE_BY_BIN_SQL = f"""
 WITH {_BINNED}
-SELECT symbol, bin_start, bin_end, count(*) AS n_rows, avg("close") AS mean_close
+SELECT symbol, bin_start, bin_end, count(*) AS n_rows,
+       CASE WHEN bool_or(isnan("close") OR isinf("close")) THEN avg("close")
+            ELSE avg("close"::DECIMAL(38, 12))::DOUBLE END AS mean_close
 FROM binned GROUP BY symbol, bin_start, bin_end
 """
 
