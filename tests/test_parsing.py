@@ -17,7 +17,7 @@ TICKERS_SCHEMA = "symbol string, source_tz string"
 
 
 def records(spark, rows):
-    """rows: (key text or None, value text/bytes or None)."""
+    """Topic records made up for the test from (key text or None, value text/bytes or None)."""
     data = []
     for i, (key, value) in enumerate(rows):
         k = key.encode() if isinstance(key, str) else key
@@ -126,7 +126,7 @@ def test_decode_replaces_invalid_utf8(spark):
     assert out[1].key is None and out[1].value == ""
 
 
-# The payload of the fixture: three bars, 09:32 missing on purpose.
+# A payload made up for the test: three bars, 09:32 missing on purpose.
 PAYLOAD = json.dumps(
     {
         "Meta Data": {"2. Symbol": "AAA"},

@@ -17,7 +17,7 @@ BARS_SCHEMA = "symbol string, bar_ts timestamp, open double, high double, low do
 
 
 def fixture_bars(spark):
-    """The three bars of the sample payload, 09:32 missing on purpose."""
+    """Three bars made up for the test, 09:32 missing on purpose."""
     rows = [
         ("AAA", dt.datetime(2024, 1, 2, 9, 30), 100.0, 101.0, 99.5, 100.5, 1200.0),
         ("AAA", dt.datetime(2024, 1, 2, 9, 31), 100.5, 100.5, 100.5, 100.5, 300.0),
@@ -27,6 +27,7 @@ def fixture_bars(spark):
 
 
 def odd_bars(spark):
+    """Bars made up for the test: null, NaN and infinite inputs, null times and symbols."""
     nan = float("nan")
     rows = [
         ("AAA", dt.datetime(2024, 1, 2, 9, 30), None, 101.0, 99.5, 100.5, 1200.0),
