@@ -83,3 +83,26 @@ def fetch_payloads(
     ship_code_by_value()
     spread = urls.repartition(max(1, int(max_parallel_requests)), "symbol")
     return spread.mapInPandas(_fetcher(api_key, timeout_seconds, strict), PAYLOAD_SCHEMA)
+
+
+def read_payload_files(spark, path: str) -> DataFrame:
+    """Saved API responses, one file per response, as a payload table.
+
+    Each file's whole text is one ``body``; ``symbol`` comes from the
+    response's Meta Data "2. Symbol" (null when absent), ``request_url`` is
+    the file's path and ``payload_id`` a stable hash of it.  Files are read in
+    parallel, one row each.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("body"), F.input_file_name().alias("request_url")
+    )
+    symbol = F.get_json_object(F.col("body"), "$['Meta Data']['2. Symbol']")
+    return files.select(
+        F.xxhash64("request_url").alias("payload_id"),
+        symbol.alias("symbol"),
+        "request_url",
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.lit(None).cast("int").alias("status_code"),
+        "body",
+        F.lit(None).cast("string").alias("error"),
+    )

@@ -61,3 +61,23 @@ def test_command_line_runner(spark, small_dir, scratch, capsys):
     assert spark.read.parquet(f"{scratch}/out").count() > 0
     with pytest.raises(Exception):
         main(["republish_counts", small_dir, f"{scratch}/out"])  # the output folder already exists
+
+
+def test_saved_payload_files_read_as_payloads(spark, scratch):
+    from quotecast.operators import payloads as pl
+
+    os_path = f"{scratch}/responses"
+    import os
+
+    os.makedirs(os_path)
+    # Two responses made up for the test; one is cut off.
+    with open(f"{os_path}/aaa.json", "w") as fh:
+        json.dump({"Meta Data": {"2. Symbol": "AAA"}, "Time Series (1min)": {"2024-01-02 09:30:00": {"1. open": "1"}}}, fh, indent=2)
+    with open(f"{os_path}/bbb.json", "w") as fh:
+        fh.write('{"Meta Data": {"2. Symbol": "BBB"}, "Time Series (1min)": {"2024')
+    payloads = http.read_payload_files(spark, f"{os_path}/*.json")
+    rows = {r.symbol: r for r in payloads.collect()}
+    assert set(rows) == {"AAA", None}
+    statuses = sorted(r.status for r in pl.payload_status(payloads).collect())
+    assert statuses == ["not_json", "ok"]
+    assert pl.explode_time_series(payloads, strict=False).count() == 1
