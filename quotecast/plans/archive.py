@@ -98,16 +98,19 @@ def read_scored_csv(spark: SparkSession, data_dir: str, csv_dir: str | None = No
     return csv_files.read_scored_csv(spark, csv_dir)
 
 
-def scored_report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the five chart tables of the scored archive and list what was written.
-
-    Tables: predicted_series, mean_close_by_bin, actual_vs_predicted,
-    features_vs_close, features_vs_prices, each a Parquet folder under
-    ``out_dir``.  The result has one row per table with its row count, read
-    back from the written files.
+def scored_report_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Write the five chart tables of scored bars and list what was written.
+
+    The scored bars are the archive table, or the CSV output of a scoring job
+    when ``csv_dir`` is given.  Tables: predicted_series, mean_close_by_bin,
+    actual_vs_predicted, features_vs_close, features_vs_prices, each a Parquet
+    folder under ``out_dir``.  The result has one row per table with its row
+    count, read back from the written files.
     """
     out = out_dir or new_work_dir(spark, "scored-reports")
-    scored = _scored(spark, data_dir)
+    scored = csv_files.read_scored_csv(spark, csv_dir) if csv_dir else _scored(spark, data_dir)
     tables = {
         "predicted_series": reports.predicted_series(scored),
         "mean_close_by_bin": reports.mean_close_by_bin(reports.prediction_bins(scored)),

@@ -173,3 +173,13 @@ def test_report_tables_match_their_jobs(spark, odd_dir, scratch):
         expected = job(spark, odd_dir)
         assert listing[name].rows == written.count() == expected.count()
         assert sorted(map(repr, written.collect())) == sorted(map(repr, expected.select(*written.columns).collect()))
+
+
+def test_report_tables_from_scored_csv(spark, small_dir, scratch):
+    from quotecast.plans import messages as message_jobs
+
+    message_jobs.score_messages_batch(spark, small_dir, f"{scratch}/scored")
+    listing = {r.table: r.rows for r in archive.scored_report_tables(
+        spark, small_dir, f"{scratch}/reports", csv_dir=f"{scratch}/scored").collect()}
+    n = spark.read.parquet(f"{small_dir}/quote_messages.parquet").count()
+    assert listing["predicted_series"] == n and listing["actual_vs_predicted"] == 2 * n
