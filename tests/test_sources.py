@@ -64,11 +64,11 @@ def test_command_line_runner(spark, small_dir, scratch, capsys):
 
 
 def test_saved_payload_files_read_as_payloads(spark, scratch):
+    import os
+
     from quotecast.operators import payloads as pl
 
     os_path = f"{scratch}/responses"
-    import os
-
     os.makedirs(os_path)
     # Two responses made up for the test; one is cut off.
     with open(f"{os_path}/aaa.json", "w") as fh:
