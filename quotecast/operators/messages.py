@@ -84,16 +84,23 @@ def cast_bar_numbers(bar_text: DataFrame) -> DataFrame:
     )
 
 
-def zone_table(tickers: DataFrame) -> DataFrame:
+# Symbol tables up to this many rows (a few MB) are broadcast to every task.
+MAX_BROADCAST_ZONES = 200_000
+
+
+def zone_table(tickers: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ZONES) -> DataFrame:
     """symbol -> IANA zone of its local bar times, one row per symbol.
 
-    The table is small (one row per listed symbol); Spark broadcasts it when
-    its estimated size is under the broadcast threshold and otherwise falls
-    back to a shuffle join, where adaptive execution splits a hot symbol.
+    The table is counted first (a bounded count over a small table).  Within
+    ``max_broadcast_rows`` it is de-duplicated in a single task, with no
+    shuffle, and marked for broadcast, so joining it to records moves no
+    record.  A larger table is de-duplicated with a shuffle and joined by a
+    shuffle join, where adaptive execution splits a hot symbol.
     """
-    return tickers.select(F.col("symbol").alias("_zone_symbol"), F.col("source_tz").alias("_zone")).dropDuplicates(
-        ["_zone_symbol"]
-    )
+    zones = tickers.select(F.col("symbol").alias("_zone_symbol"), F.col("source_tz").alias("_zone"))
+    if zones.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return F.broadcast(zones.coalesce(1).dropDuplicates(["_zone_symbol"]))
+    return zones.dropDuplicates(["_zone_symbol"])
 
 
 def with_zone(df: DataFrame, tickers: DataFrame, symbol_col: str = "symbol") -> DataFrame:

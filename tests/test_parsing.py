@@ -197,3 +197,12 @@ def test_payload_status(spark):
         ("api_error", 0, 0, 0), ("no_series", 0, 0, 0), ("series_not_object", 0, 0, 0), ("empty_series", 0, 0, 0),
         ("ok", 3, 0, 0), ("ok", 2, 1, 1),
     ]
+
+
+def test_large_symbol_tables_are_not_broadcast(spark):
+    big = spark.createDataFrame([(f"S{i}", "UTC") for i in range(50)] + [("S1", "Asia/Tokyo")], TICKERS_SCHEMA)
+    over_bound = msg.zone_table(big, max_broadcast_rows=10)
+    within_bound = msg.zone_table(big)
+    assert over_bound.count() == within_bound.count() == 50  # de-duplicated either way
+    assert "broadcast" not in over_bound._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" in within_bound._jdf.queryExecution().analyzed().toString().lower()

@@ -90,9 +90,8 @@ def test_csv_without_symbol_column_reads_null(spark, scratch):
 def test_parse_and_score_need_no_shuffle_or_python(spark, small_dir):
     scored = messages.predict_close(spark, small_dir)
     plan = scored._jdf.queryExecution().executedPlan().toString()
-    # The only shuffle is the small symbol table's de-duplication before it is broadcast.
-    shuffles = [part.split(",")[0] for part in plan.split("hashpartitioning(")[1:]]
-    assert all(key.startswith("_zone_symbol") for key in shuffles)
+    # The small symbol table is de-duplicated in one task and broadcast: no hash shuffle at all.
+    assert "hashpartitioning(" not in plan
     assert "BroadcastHashJoin" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("from_json") == 1
