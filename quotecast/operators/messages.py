@@ -104,7 +104,7 @@ def zone_table(tickers: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ZONES
 
 
 def with_zone(df: DataFrame, tickers: DataFrame, symbol_col: str = "symbol") -> DataFrame:
-    """Attach ``_zone`` (null for an unknown or null symbol) with a left join."""
+    """Attach ``_zone`` (null for an unknown or null symbol) with a left join on ``zone_table``."""
     zones = zone_table(tickers)
     joined = df.join(zones, F.col(symbol_col) == F.col("_zone_symbol"), "left")
     return joined.drop("_zone_symbol")
