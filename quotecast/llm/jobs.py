@@ -8,10 +8,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotecast.llm import simhash
+from quotecast.llm import bpe, mixing, secrets, simhash, token_counts, token_files
+from quotecast.session import new_work_dir
 from quotecast.sources.tables import read_table
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints over 3-word shingles differ in at most 2 bits."""
     return simhash.near_duplicate_texts(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all sources to one and a half times the corpus, no source more than twice."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, max_repeats=2)
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every text with a byte-level BPE vocabulary and decode the ids again."""
+    ranks = bpe.tokenizer_file("byte_bpe_50k.tiktoken")
+    return bpe.encoding_digests(bpe.decode_ids(bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks))
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tokens of every text and mark those beyond a context of 4,096."""
+    model = bpe.tokenizer_file("piece_bpe_32k.model")
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), model, limit=4096)
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find passwords, access keys and long hexadecimal keys in every text, with a new ledger."""
+    ledger = new_work_dir(spark, "secret-ledger")
+    return secrets.span_digests(secrets.scan_documents(read_table(spark, data_dir, "documents"), ledger))
+
+
+def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as files of equal-length token sequences and read them back."""
+    folder = new_work_dir(spark, "token-files")
+    documents = read_table(spark, data_dir, "documents")
+    index = token_files.write_token_files(documents, folder, bpe.tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_files.read_token_files(index, folder)
