@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotecast.llm import bpe, mixing, secrets, simhash, token_counts, token_files
+from quotecast.llm import bpe, embedding_dedup, mixing, secrets, simhash, token_counts, token_files, topk
 from quotecast.session import new_work_dir
 from quotecast.sources.tables import read_table
 
@@ -47,3 +47,14 @@ def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     index = token_files.write_token_files(documents, folder, bpe.tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return token_files.read_token_files(index, folder)
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 highest inner products of every twentieth vector with all others, in 64ths."""
+    vectors = topk.scaled_components(read_table(spark, data_dir, "embeddings"), scale=64)
+    return topk.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label whose cosine is 0.98 or more."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)
