@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotecast.llm import bpe, embedding_dedup, mixing, secrets, simhash, token_counts, token_files, topk
+from quotecast.llm import (
+    bpe,
+    embedding_dedup,
+    mixing,
+    quality,
+    secrets,
+    simhash,
+    token_counts,
+    token_files,
+    topk,
+    toxicity,
+)
 from quotecast.session import new_work_dir
 from quotecast.sources.tables import read_table
 
@@ -58,3 +69,15 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors of each label whose cosine is 0.98 or more."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every document by a model of its ratings, and mark those to keep."""
+    documents = read_table(spark, data_dir, "documents")
+    model = quality.train_quality_model(documents, read_table(spark, data_dir, "labels"))
+    return quality.score_quality(documents, model, least_grade=1)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and locate the offending words."""
+    return toxicity.held_out_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

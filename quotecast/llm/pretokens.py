@@ -8,7 +8,9 @@ frequent words be encoded once per task.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 
 # Python counts a few more characters as white space than the tokenisers do,
 # so what is no white space here is none there either.
@@ -48,3 +50,20 @@ class WordCache(dict):
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, words_with_space(text)))
+
+
+def texts_by_size(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of a batch and their texts (column ``text``, as bytes), about ``most_bytes`` at a time.
+
+    Null texts are empty; bytes that are not UTF-8 become U+FFFD.
+    """
+    texts, held, start = [], 0, 0
+    for row, text in enumerate(batch["text"]):
+        content = text.as_py() or b""
+        texts.append(content.decode("utf-8", "replace"))
+        held += len(content)
+        if held >= most_bytes:
+            yield batch.slice(start, row + 1 - start), texts
+            texts, held, start = [], 0, row + 1
+    if texts:
+        yield batch.slice(start), texts
