@@ -20,6 +20,7 @@ from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,10 +126,12 @@ def train_quality_model(
         for batch in batches:
             for rows, texts in texts_by_size(batch):
                 found = [text_features(text, codes) for text in texts]
-                index, value = (pa.array([pair[k] for pair in found], pa.list_(kind)) for k, kind in enumerate((pa.int64(), pa.float64())))
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["label"], rows["weight"], index, value], ["doc_id", "label", "weight", "index", "value"])
+                index = pa.array([index for index, _ in found], pa.list_(pa.int64()))
+                value = pa.array([value for _, value in found], pa.list_(pa.float64()))
+                yield rows.drop_columns("text").append_column("index", index).append_column("value", value)
 
-    rows = sample.mapInArrow(reduce_texts, "doc_id long, label int, weight double, index array<long>, value array<double>")
+    kinds = "doc_id long, label int, weight double, index array<long>, value array<double>"
+    rows = sample.mapInArrow(reduce_texts, kinds)
     rows = rows.toArrow().sort_by("doc_id")
     if not len(rows):
         return None
@@ -136,40 +139,50 @@ def train_quality_model(
     return fit_ordinal(features, rows["label"].to_numpy(), rows["weight"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: OrdinalModel | None, least_grade: int, least_probability: float = 0.5) -> DataFrame:
-    """Return (doc_id, expected_grade, tail_probability, keep), one row per document.
+def _judge(model: OrdinalModel, least_grade: int):
+    """A column function from texts to their expected grade and tail probability."""
 
-    ``tail_probability`` is that of ``least_grade`` or better; ``keep`` says whether
-    it is ``least_probability`` or more.  Texts without words, null ones included,
-    lie at position zero like a text of unknown forms.  Without a model there is
-    nothing to judge by: the scores are null and every document is kept.
-    """
-    ship_code_by_value()
-    if model is None:
-        return docs.select("doc_id", F.expr("CAST(NULL AS double) AS expected_grade"), F.expr("CAST(NULL AS double) AS tail_probability"), F.lit(True).alias("keep"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("expected_grade double, tail_probability double")
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codes = FormCodes()
-        steps = np.diff(model.grades)
         wanted = int(np.searchsorted(model.grades, least_grade))
         for batch in batches:
-            for rows, texts in texts_by_size(batch):
-                position = np.array([value @ model.weights[index] for index, value in (text_features(t, codes) for t in texts)])
-                reach = model.reach(position)
-                expected = model.grades[0] + reach[:, 1:] @ steps
-                tail = reach[:, wanted] if wanted < len(model.grades) else np.zeros(len(texts))
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(expected), pa.array(tail)], ["doc_id", "expected_grade", "tail_probability"])
+            texts = ((text or b"").decode("utf-8", "replace") for text in batch)
+            features = (text_features(text, codes) for text in texts)
+            position = np.array([value @ model.weights[index] for index, value in features])
+            reach = model.reach(position)
+            expected = model.grades[0] + reach[:, 1:] @ np.diff(model.grades)
+            tail = reach[:, wanted] if wanted < len(model.grades) else np.zeros(len(batch))
+            yield pd.DataFrame({"expected_grade": expected, "tail_probability": tail})
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    scored = texts.mapInArrow(score, "doc_id long, expected_grade double, tail_probability double")
-    return scored.withColumn("keep", F.col("tail_probability") >= least_probability)
+    return judge(F.col("text").cast("binary"))
 
 
-def drop_low_quality(docs: DataFrame, model: OrdinalModel | None, least_grade: int, least_probability: float = 0.5) -> DataFrame:
-    """Return the documents that reach the grade, all columns unchanged.
+def score_quality(
+    docs: DataFrame, model: OrdinalModel | None, least_grade: int, least_probability: float = 0.5
+) -> DataFrame:
+    """Return (doc_id, expected_grade, tail_probability, keep), one row per document.
 
-    Rows without a doc_id stay, as no score can be joined to them; of rows that
-    repeat a doc_id all go if one is rejected.
+    ``tail_probability`` is that of ``least_grade`` or better; ``keep`` says whether
+    it is ``least_probability`` or more.  Texts without words, null ones included,
+    are judged like a text of unknown forms.  Without a model there is nothing to
+    judge by: the scores are null and every document is kept.
     """
-    rejected = score_quality(docs, model, least_grade, least_probability).where("NOT keep AND doc_id IS NOT NULL")
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    if model is None:
+        return docs.selectExpr(
+            "doc_id", "CAST(NULL AS double) AS expected_grade", "CAST(NULL AS double) AS tail_probability", "true AS keep"
+        )
+    ship_code_by_value()
+    judged = docs.select("doc_id", _judge(model, least_grade).alias("judged"))
+    keep = F.col("judged.tail_probability") >= least_probability
+    return judged.select("doc_id", "judged.expected_grade", "judged.tail_probability", keep.alias("keep"))
+
+
+def drop_low_quality(
+    docs: DataFrame, model: OrdinalModel | None, least_grade: int, least_probability: float = 0.5
+) -> DataFrame:
+    """Return the documents that reach the grade with that probability, all columns unchanged."""
+    if model is None:
+        return docs
+    ship_code_by_value()
+    return docs.where(_judge(model, least_grade)["tail_probability"] >= least_probability)

@@ -27,6 +27,7 @@ from quotecast.llm.vectors import is_usable, matrix
 from quotecast.session import ship_code_by_value
 
 FOUND = "query_id long, vec_id long, score long"
+RESULT = "query_id long, rank int, vec_id long, score long"
 LEAF = 512  # vectors of a leaf that are compared at once
 
 
@@ -203,13 +204,15 @@ def top_products(
     data = scratch.write(data.select("vec_id", F.col("vector").cast("array<double>")).dropDuplicates(["vec_id"]), "data")
     sample = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toArrow()["vector"]
     if not len(sample):
-        return data.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        return data.sparkSession.createDataFrame([], RESULT)
     sample = matrix(sample)
     middle = sample[first_centres(sample, centres)]
     assign = partial(_assign, centres=middle)
     asked = queries.select("vec_id", F.col("vector").cast("array<double>")).dropDuplicates(["vec_id"])
     points, data_blocks = _blocks(scratch.write(data.mapInArrow(assign, f"{kinds}, cell long, away double"), "points"), data_rows)
     asking, query_blocks = _blocks(scratch.write(asked.mapInArrow(assign, f"{kinds}, cell long, away double"), "asking"), query_rows)
+    if not query_blocks:
+        return data.sparkSession.createDataFrame([], RESULT)
 
     def search(rows: pa.Table) -> pa.Table:
         return _search(rows, k)
