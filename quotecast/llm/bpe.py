@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.llm.pretokens import WordCache
+from quotecast.llm.pretokens import WordCache, texts_by_size
 from quotecast.session import ship_code_by_value
 
 # The public split pattern of this family of vocabularies: contractions, words,
@@ -44,6 +45,7 @@ class PrefixEncoder:
         self.longest = max(map(len, ranks))
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._apart: dict[tuple[int, int], bool] = {}
+        self._recent: tuple[bytes, list[int]] = b"", []
 
     def _merge_below(self, token: bytes, limit: int) -> list[bytes]:
         """Merge the bytes of a token with all merges of a lower rank than ``limit``."""
@@ -116,20 +118,19 @@ class PrefixEncoder:
         return ids[::-1]
 
     def encode(self, piece: bytes) -> list[int]:
-        """Token ids of one piece of text; a piece that is a token is that token."""
-        whole = self.ranks.get(piece)
-        return [whole] if whole is not None else self.walk_back(self.last_tokens(piece))
-
+        """Token ids of one piece of text; a piece that is a token is that token.
 
-def _rows_by_size(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with columns (doc_id, text) holding about ``most_bytes`` of text each."""
-    sizes = np.cumsum([len(x.as_py() or b"") for x in batch["text"]])
-    start = 0
-    while start < len(batch):
-        done = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, done + most_bytes, "right")))
-        yield batch.slice(start, end - start)
-        start = end
+        Prefixes that the piece before had as well are not computed again, so
+        sorted pieces cost least.
+        """
+        whole = self.ranks.get(piece)
+        if whole is not None:
+            return [whole]
+        before, last = self._recent
+        shared = next((k for k, (a, b) in enumerate(zip(before, piece)) if a != b), min(len(before), len(piece)))
+        last = self.last_tokens(piece, last[:shared])
+        self._recent = piece, last
+        return self.walk_back(last)
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str, pattern: str) -> Iterator[pa.RecordBatch]:
@@ -137,15 +138,20 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str, pattern:
 
     def encode_word(word: str) -> bytes:
         ids = [i for piece in split.findall(word) for i in encoder.encode(piece.encode())]
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        found = {word: encode_word(word) for word in sorted(words)}
+        return [found[word] for word in words]
 
-    words = WordCache(encode_word)
+    words = WordCache(encode_words)
     for batch in batches:
-        for rows in _rows_by_size(batch, 8 << 20):
-            ids = [words.encode((x.as_py() or b"").decode("utf-8", "replace")) for x in rows["text"]]
+        for rows, texts in texts_by_size(batch):
+            ids = words.encode(texts)
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "ids"])
+            lists = pa.ListArray.from_arrays(pa.array(ends), values)
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], lists], ["doc_id", "ids"])
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:

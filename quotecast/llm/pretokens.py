@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 
@@ -32,24 +33,25 @@ def words_with_space(text: str) -> list[str]:
     return [first, *parts] if first else parts
 
 
-class WordCache(dict):
-    """Encoded words by word; a missing one is encoded by ``encode`` when asked for.
+class WordCache:
+    """Encodes texts by their words, each word once as long as it is remembered.
 
-    It starts anew when it holds ``most`` words, which bounds its memory.
+    ``encode_words`` gives the ids of each word as bytes.  The cache starts anew
+    beyond ``most`` words, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], most: int = 400_000):
-        super().__init__()
-        self._encode, self._most = encode, most
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self._most:
-            self.clear()
-        found = self[word] = self._encode(word)
-        return found
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, words_with_space(text)))
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], most: int = 1_000_000):
+        self._encode_words, self._most = encode_words, most
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        texts = [words_with_space(text) for text in texts]
+        words = set(chain.from_iterable(texts))
+        if len(self._known) + len(words) > self._most:
+            self._known.clear()
+        unseen = list(words.difference(self._known))
+        self._known.update(zip(unseen, self._encode_words(unseen)))
+        return [b"".join(map(self._known.__getitem__, words)) for words in texts]
 
 
 def texts_by_size(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

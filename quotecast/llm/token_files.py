@@ -4,12 +4,13 @@ Each file holds record batches with two columns of fixed-size lists, ``ids`` and
 ``mask``.  A reader maps a file into memory and takes any sequence, or any range
 of ids, without copying or decoding.  The documents follow each other in
 ascending doc_id order, each closed by an end id; only the last sequence of a
-file is padded, where its mask is 0.
+file is padded, where its mask is false.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -22,10 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quotecast.llm.pretokens import WordCache
+from quotecast.llm.pretokens import WordCache, texts_by_size
 from quotecast.llm.staging import Scratch
 from quotecast.session import ship_code_by_value
 
+_PLAIN = re.compile(r" ?\S+")
 INDEX = "doc_id long, file string, first long, n_tokens long"
 
 
@@ -40,7 +42,7 @@ class SequenceFile:
     def __init__(self, folder: str, name: str, length: int, dtype: np.dtype, rows_per_batch: int = 1024):
         self.name = f"{name}-{uuid.uuid4().hex}.arrow"
         self.length, self.dtype, self.block = length, dtype, length * rows_per_batch
-        kinds = pa.from_numpy_dtype(dtype), pa.uint8()
+        kinds = pa.from_numpy_dtype(dtype), pa.bool_()
         self.schema = pa.schema([(n, pa.list_(k, length)) for n, k in zip(("ids", "mask"), kinds)])
         system, path = _open(folder)
         system.create_dir(path, recursive=True)
@@ -64,7 +66,7 @@ class SequenceFile:
         for start in range(0, count, self.block):
             some = ids[start : min(start + self.block, count)]
             padding = -len(some) % self.length
-            columns = np.pad(some, (0, padding)), np.pad(np.ones(len(some), np.uint8), (0, padding))
+            columns = np.pad(some, (0, padding)), np.arange(len(some) + padding) < len(some)
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(c), self.length) for c in columns]
             self._writer.write_batch(pa.record_batch(lists, schema=self.schema))
         self.written += count
@@ -97,6 +99,28 @@ def take_ids(batches: list[np.ndarray], first: int, count: int) -> np.ndarray:
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
+def encode_words(tokenizer: Tokenizer, dtype: np.dtype, words: list[str]) -> list[bytes]:
+    """The ids of each word (with its leading space), as bytes.
+
+    Plain words are encoded together, one on each line, which costs half as much
+    as one by one: a line end between two words is always a token of its own.
+    """
+    line_end = tokenizer.encode("\n", add_special_tokens=False).ids
+    plain = [word for word in words if len(line_end) == 1 and _PLAIN.fullmatch(word)]
+    found = {}
+    for start in range(0, len(plain), 1000):
+        some = plain[start : start + 1000]
+        encoded = tokenizer.encode_batch_fast(["\n".join(some) + "\n"], add_special_tokens=False)[0]
+        ids = np.array(encoded.ids, dtype)
+        ends = np.flatnonzero(ids == line_end[0]) * dtype.itemsize
+        content, starts = ids.tobytes(), [0, *(ends + dtype.itemsize).tolist()]
+        found.update((word, content[a:b]) for word, a, b in zip(some, starts, ends.tolist()))
+    for word in words:
+        if word not in found:
+            found[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype).tobytes()
+    return [found[word] for word in words]
+
+
 def _write_batches(
     batches: Iterator[pa.RecordBatch], folder: str, tokenizer_path: str, end_id: int, length: int, ids_per_file: int
 ) -> Iterator[pa.RecordBatch]:
@@ -104,21 +128,21 @@ def _write_batches(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     dtype = np.dtype(np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
     end = np.array([end_id], dtype)
-    words = WordCache(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype).tobytes())
+    words = WordCache(partial(encode_words, tokenizer, dtype))
     file, number = None, 0
     for batch in batches:
-        rows = []
-        for text, part in zip(batch["text"], batch["part"]):
-            if file and file.written >= ids_per_file:
-                file.close()
-                file, number = None, number + 1
-            # Names sort in the order of the documents.
-            file = file or SequenceFile(folder, f"tokens-{part.as_py():08}-{number:06}", length, dtype)
-            ids = np.frombuffer(words.encode((text.as_py() or b"").decode("utf-8", "replace")), dtype)
-            rows.append((file.name, file.add(np.concatenate([ids, end])), len(ids) + 1))
-        if rows:
+        for some, texts in texts_by_size(batch):
+            rows = []
+            for encoded, part in zip(words.encode(texts), some["part"]):
+                if file and file.written >= ids_per_file:
+                    file.close()
+                    file, number = None, number + 1
+                # Names sort in the order of the documents.
+                file = file or SequenceFile(folder, f"tokens-{part.as_py():08}-{number:06}", length, dtype)
+                ids = np.frombuffer(encoded, dtype)
+                rows.append((file.name, file.add(np.concatenate([ids, end])), len(ids) + 1))
             names, first, counts = zip(*rows)
-            arrays = [batch["doc_id"], pa.array(names), pa.array(first, pa.int64()), pa.array(counts, pa.int64())]
+            arrays = [some["doc_id"], pa.array(names), pa.array(first, pa.int64()), pa.array(counts, pa.int64())]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "file", "first", "n_tokens"])
     if file:
         file.close()
