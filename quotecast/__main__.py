@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from quotecast.plans import archive, bars_table, event_bars, ingest, messages, models, monitoring, streams
+from quotecast.plans import archive, bars_table, event_bars, ingest, messages, models, monitoring, series, streams
 
-JOB_MODULES = [messages, ingest, streams, archive, models, bars_table, monitoring, event_bars]
+JOB_MODULES = [messages, ingest, streams, archive, models, bars_table, monitoring, event_bars, series]
 
 
 def jobs() -> dict:

@@ -28,6 +28,8 @@ MESSAGE_VALUE_SCHEMA = T.StructType(
 LOCAL_TIME_PATTERN = "yyyy-MM-dd HH:mm[:ss]"
 # ISO text with its own offset, e.g. 2024-02-05T09:30:00-05:00.
 ISO_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss]XXX"
+# The same with fractions of a second, or an offset without a colon.
+ISO_TIME_TEXT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)$"
 
 
 def utf8_text(binary: Column) -> Column:
@@ -35,19 +37,37 @@ def utf8_text(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
+def json_object(text: Column, schema: T.DataType) -> Column:
+    """Parse text that is exactly one JSON object; anything else gives null.
+
+    ``from_json`` stops behind the first object and ignores the rest of the
+    text.  Parsed as the only element of an array, the text has to end there.
+    The result of the parse is named by the lambda, so it is computed once.
+    """
+    blank = F.lit(" \t\r\n")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    only = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    whole = F.ltrim(text, blank).startswith("{") & F.rtrim(text, blank).endswith("}")
+    return F.when(whole, F.get(only, F.lit(0)))
+
+
 def bar_fields(text: Column, schema: T.StructType = MESSAGE_VALUE_SCHEMA) -> Column:
     """Parse JSON text into a struct of string members.
 
     Member names match exactly and case-sensitively, extra members are
-    ignored, a later duplicate member wins, and unreadable or non-object text
-    gives nulls rather than an error.
+    ignored, a later duplicate member wins, and text that is not one JSON
+    object gives null rather than an error.
     """
-    return F.from_json(text, schema)
+    return json_object(text, schema)
 
 
 def to_double(text: Column) -> Column:
-    """Text to double with surrounding spaces ignored; bad text gives null."""
-    return F.trim(text).try_cast("double")
+    """Decimal text to double with surrounding spaces ignored; other text gives null.
+
+    Letters that mark a Java float, double or hexadecimal number are no part of
+    a decimal one.
+    """
+    return F.when(~text.rlike("[dDfFxX]"), F.trim(text)).try_cast("double")
 
 
 def clean_symbol(text: Column) -> Column:
@@ -72,7 +92,8 @@ def bar_time(key: Column, zone: Column) -> Column:
     """
     local = F.to_utc_timestamp(local_wall_clock(key), F.coalesce(zone, F.lit("UTC")))
     iso = F.try_to_timestamp(key, F.lit(ISO_TIME_PATTERN))
-    return F.coalesce(local, iso)
+    exact = F.when(key.rlike(ISO_TIME_TEXT), key).try_cast("timestamp")
+    return F.coalesce(local, iso, exact)
 
 
 def is_finite(x: Column) -> Column:

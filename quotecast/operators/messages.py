@@ -22,6 +22,7 @@ from quotecast.functions.bars import (
     bar_fields,
     bar_time,
     clean_symbol,
+    json_object,
     to_double,
     utf8_text,
 )
@@ -194,10 +195,10 @@ def quarantine_reason(messages: DataFrame, tickers: DataFrame, keep: list[str] |
     nothing_parsed = F.col("symbol").isNull()
     for name in NUMBER_COLUMNS:
         nothing_parsed = nothing_parsed & F.col(name).isNull()
-    object_keys_missing = nothing_parsed & F.json_object_keys(text).isNull()
+    no_object = nothing_parsed & json_object(text, T.MapType(T.StringType(), T.StringType())).isNull()
     reason = (
         F.when(F.col("_value").isNull() | (F.length(F.col("_value")) == 0), F.lit("no_value"))
-        .when(object_keys_missing, F.lit("bad_json"))
+        .when(no_object, F.lit("bad_json"))
         .when(F.col("bar_ts").isNull(), F.lit("no_time"))
         .when(F.col("symbol").isNull(), F.lit("no_symbol"))
         .when(~all_finite(NUMBER_COLUMNS), F.lit("bad_number"))

@@ -81,9 +81,8 @@ def prediction_bins(scored: DataFrame, max_bins: int = 20) -> DataFrame:
     """
     if max_bins < 2:
         raise ValueError("max_bins must be at least 2")
-    usable = scored.filter(F.col("predicted_close").isNotNull() & ~F.isnan("predicted_close")).withColumn(
-        "_c", F.round(F.col("predicted_close") * 100).cast("bigint")
-    )
+    cents = F.round(F.col("predicted_close") * 100).try_cast("bigint")
+    usable = scored.filter(is_finite(F.col("predicted_close"))).withColumn("_c", cents).filter("_c IS NOT NULL")
     stats = usable.groupBy("symbol").agg(F.min("_c").alias("_lo"), F.max("_c").alias("_hi"))
     steps = F.array(*[F.lit(s).cast("bigint") for s in BIN_STEPS_CENTS])
     fits = F.filter(

@@ -8,7 +8,9 @@ map-side partial aggregation, so a busy symbol never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotecast.functions.bars import FEATURE_COLUMNS, NUMBER_COLUMNS, all_finite, is_finite
@@ -16,8 +18,8 @@ from quotecast.functions.model import TEST_MODEL, LinearModel, predicted_close,
 
 MODEL_COLUMNS = ["intercept", "w_open", "w_high", "w_low", "w_volume"]
 SCORED_BAR_COLUMNS = ["symbol", "bar_ts", *NUMBER_COLUMNS, "predicted_close"]
-# Upper bound on how many registry models one comparison pass scores.
-MAX_COMPARED_MODELS = 500
+# How many registry models one pass over the bars scores.
+MODELS_PER_PASS = 200
 
 
 def predict_close(bars: DataFrame, model: LinearModel = TEST_MODEL, out: str = "predicted_close") -> DataFrame:
@@ -83,12 +85,18 @@ def rescore(scored: DataFrame, models: DataFrame, model_id: int | None = None) -
     )
 
 
-def prediction_errors(scored: DataFrame) -> DataFrame:
-    """Per symbol: n, mean absolute error, root mean squared error and bias."""
+def week_start(ts: str) -> Column:
+    """The Monday, in UTC, of an instant's week."""
+    day = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000))
+    return F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))  # day 0 was a Thursday
+
+
+def prediction_errors(scored: DataFrame, by: list[str | Column] | None = None) -> DataFrame:
+    """Per symbol (or per ``by``): n, mean absolute error, root mean squared error and bias."""
     err = F.col("predicted_close") - F.col("close")
     return (
         scored.filter(is_finite(F.col("close")) & is_finite(F.col("predicted_close")))
-        .groupBy("symbol")
+        .groupBy(*(by or ["symbol"]))
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.avg(F.abs(err)).alias("mae"),
@@ -98,45 +106,40 @@ def prediction_errors(scored: DataFrame) -> DataFrame:
     )
 
 
-def compare_models(scored: DataFrame, models: DataFrame, max_models: int = MAX_COMPARED_MODELS) -> DataFrame:
-    """Score every registry model on the same bars in one pass and compare errors.
+def _errors_of(used: DataFrame, models: list) -> DataFrame:
+    """n, mae and rmse of each model, from one pass over the bars."""
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, row in enumerate(models):
+        err = predicted_close(LinearModel.from_row(row)) - F.col("close")
+        aggs += [F.avg(F.abs(err)).alias(f"mae_{i}"), F.sqrt(F.avg(err * err)).alias(f"rmse_{i}")]
+    each = [
+        F.struct(
+            F.lit(int(row["model_id"])).cast("bigint").alias("model_id"),
+            F.col(f"mae_{i}").alias("mae"),
+            F.col(f"rmse_{i}").alias("rmse"),
+        )
+        for i, row in enumerate(models)
+    ]
+    return used.agg(*aggs).select("n", F.inline(F.array(*each)))
+
+
+def compare_models(scored: DataFrame, models: DataFrame, models_per_pass: int = MODELS_PER_PASS) -> DataFrame:
+    """Score every registry model on the same bars and compare their errors.
 
-    The registry is small and bounded (checked against ``max_models``), so each
-    model becomes a pair of aggregate expressions over one scan of the bars,
-    instead of a join that would copy every bar once per model.
+    Each model becomes a pair of aggregate expressions over a scan of the bars,
+    instead of a join that would copy every bar once per model.  A registry with
+    more than ``models_per_pass`` models takes several scans.
     """
     registry = models.select("model_id", "name", "version", "status", *MODEL_COLUMNS)
-    rows = registry.limit(max_models + 1).collect()
-    if len(rows) > max_models:
-        raise ValueError(f"more than {max_models} models to compare; filter the registry first")
+    rows = registry.collect()  # one row of a few numbers per model
     used = scored.filter(all_finite(FEATURE_COLUMNS + ["close"]))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, row in enumerate(rows):
-        err = predicted_close(LinearModel.from_row(row)) - F.col("close")
-        aggs.append(F.avg(F.abs(err)).alias(f"mae_{i}"))
-        aggs.append(F.sqrt(F.avg(err * err)).alias(f"rmse_{i}"))
-    stats = used.agg(*aggs)
+    named = registry.select("model_id", "name", "version", "status")
     if not rows:
-        return registry.select("model_id", "name", "version", "status").withColumn("n", F.lit(0).cast("bigint")).withColumn(
-            "mae", F.lit(None).cast("double")
-        ).withColumn("rmse", F.lit(None).cast("double"))
-    stacked = stats.select(
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(int(row["model_id"])).cast("bigint").alias("model_id"),
-                        F.col(f"mae_{i}").alias("mae"),
-                        F.col(f"rmse_{i}").alias("rmse"),
-                    )
-                    for i, row in enumerate(rows)
-                ]
-            )
-        ).alias("m"),
-    ).select(F.col("m.model_id").alias("model_id"), "n", "m.mae", "m.rmse")
-    return registry.select("model_id", "name", "version", "status").join(stacked, "model_id", "left").select(
-        "model_id", "name", "version", "status", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mae", "rmse"
+        return named.selectExpr("*", "0L AS n", "CAST(NULL AS double) AS mae", "CAST(NULL AS double) AS rmse")
+    passes = [_errors_of(used, rows[k : k + models_per_pass]) for k in range(0, len(rows), models_per_pass)]
+    errors = reduce(DataFrame.union, passes)
+    return named.join(errors, "model_id", "left").select(
+        *named.columns, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mae", "rmse"
     )
 
 

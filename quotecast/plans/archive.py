@@ -20,6 +20,12 @@ def prediction_errors_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame
     return scoring.prediction_errors(_scored(spark, data_dir))
 
 
+def model_error_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the archived predictions per symbol and week, to see the model drift."""
+    week = scoring.week_start("bar_ts").alias("week_start")
+    return scoring.prediction_errors(_scored(spark, data_dir), by=["symbol", week])
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry model scored on the archived bars, with its errors."""
     return scoring.compare_models(_scored(spark, data_dir), read_table(spark, data_dir, "models"))
@@ -136,6 +142,16 @@ def scored_report_tables(
 
 _FINITE_ERRORS = "isfinite(\"close\") AND isfinite(predicted_close)"
 
+MODEL_ERROR_BY_WEEK_SQL = f"""
+SELECT symbol, CAST(date_trunc('week', timezone('UTC', bar_ts)) AS DATE) AS week_start, count(*) AS n,
+       avg(abs(predicted_close - "close")) AS mae,
+       sqrt(avg((predicted_close - "close") * (predicted_close - "close"))) AS rmse,
+       avg(predicted_close - "close") AS bias
+FROM scored_bars
+WHERE {_FINITE_ERRORS}
+GROUP BY ALL
+"""
+
 PREDICTION_ERRORS_BY_SYMBOL_SQL = f"""
 SELECT symbol, count(*) AS n,
        avg(abs(predicted_close - "close")) AS mae,

@@ -47,16 +47,12 @@ def _republish(spark: SparkSession, data_dir: str, broker: str, max_records_per_
     topic.publish(read_table(spark, data_dir, "quote_messages"), broker, QUOTE_TOPIC, max_records_per_file=max_records_per_file)
 
 
-def _wait_for_batches(query: StreamingQuery, n: int, timeout_seconds: float = 120.0) -> None:
-    deadline = time.time() + timeout_seconds
-    while time.time() < deadline:
-        progress = query.recentProgress
-        if sum(1 for p in progress if p.get("numInputRows", 0) > 0) >= n:
-            return
+def _wait_for_batches(query: StreamingQuery, n: int) -> None:
+    """Wait until ``n`` micro-batches with records have finished, however long they take."""
+    while sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0) < n:
         if query.exception() is not None:
             raise query.exception()
         time.sleep(0.2)
-    raise TimeoutError(f"fewer than {n} micro-batches finished in {timeout_seconds}s")
 
 
 def _append_to_parquet(df: DataFrame, out: str, checkpoint: str, name: str) -> None:
@@ -129,15 +125,7 @@ def stream_timed_run(spark: SparkSession, data_dir: str, max_wait_seconds: float
     base = new_work_dir(spark, "timed-run")
     scored = sc.scored_stream(_export_stream(spark, data_dir), _tickers(spark, data_dir), TEST_MODEL)
     query = sc.start_scoring(scored, f"{base}/out", f"{base}/checkpoint", "stream_timed_run")
-    deadline = time.time() + max_wait_seconds
-    try:
-        while time.time() < deadline and query.isActive:
-            status = query.status
-            if query.lastProgress is not None and not status["isDataAvailable"] and not status["isTriggerActive"]:
-                break
-            time.sleep(0.5)
-    finally:
-        query.stop()
+    sc.run_timed(query, max_wait_seconds)
     return sc.read_scored_output(spark, f"{base}/out").select(*SCORED_BAR_COLUMNS)
 
 
@@ -150,7 +138,7 @@ def stream_rate_limit(spark: SparkSession, data_dir: str, max_records: int | Non
     """
     messages = read_table(spark, data_dir, "quote_messages")
     if max_records is None:
-        partitions = messages.select("partition").distinct().count()
+        partitions = messages.select("topic", "partition").distinct().count()
         max_records = 10 * max(1, partitions)
     base = new_work_dir(spark, "rate-limit")
     broker = f"{base}/topics"
@@ -226,6 +214,50 @@ def end_to_end_quote_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.read_scored_output(spark, f"{base}/out").select(*SCORED_BAR_COLUMNS)
 
 
+def score_topic(
+    spark: SparkSession,
+    tickers: DataFrame,
+    broker: str,
+    topic_name: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    transport: str = "files",
+    options: dict[str, str] | None = None,
+    trigger: sc.Trigger = sc.AVAILABLE_NOW,
+) -> None:
+    """Score the topic's new records into ``out_dir``, and remember them in ``checkpoint_dir``.
+
+    A later call with the same two folders goes on where this one ended, so no
+    record is lost or scored twice.  By default it ends when it has caught up;
+    with another trigger it runs until it is stopped.  ``options`` are the
+    connector's.  A stream that fails raises.
+    """
+    messages = topic.read_message_stream(spark, broker, topic_name, transport, options=options)
+    scored = sc.scored_stream(messages, tickers, TEST_MODEL)
+    sc.run_available_now(sc.start_scoring(scored, out_dir, checkpoint_dir, "score_topic", trigger=trigger))
+
+
+def run_quote_scorer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint_dir: str | None = None
+) -> DataFrame:
+    """The scoring service in two separate runs over a topic that grows between them.
+
+    The topic first holds the records published before 2024-02-19, then all.
+    ``run`` tells which call scored a record.
+    """
+    base = new_work_dir(spark, "quote-scorer")
+    broker, out, checkpoint = f"{base}/topics", out_dir or f"{base}/out", checkpoint_dir or f"{base}/checkpoint"
+    messages, tickers = read_table(spark, data_dir, "quote_messages"), _tickers(spark, data_dir)
+    first = F.col("timestamp") < F.lit("2024-02-19T00:00:00Z").cast("timestamp")
+    topic.publish(messages.filter(first), broker, QUOTE_TOPIC)
+    score_topic(spark, tickers, broker, QUOTE_TOPIC, out, checkpoint)
+    earlier = sc.read_scored_batches(spark, out).agg(F.max("batch_id")).first()[0]
+    topic.publish(messages.filter(~first), broker, QUOTE_TOPIC)
+    score_topic(spark, tickers, broker, QUOTE_TOPIC, out, checkpoint)
+    run = F.when(F.col("batch_id") <= F.lit(-1 if earlier is None else earlier), 1).otherwise(2)
+    return sc.read_scored_batches(spark, out).select(*SCORED_BAR_COLUMNS, run.alias("run"))
+
+
 # -- stateful monitors --------------------------------------------------------------
 
 LATEST_BAR_SCHEMA = T.StructType(
@@ -295,6 +327,11 @@ STREAM_TIMED_RUN_SQL = msg_sql.PREDICT_CLOSE_SQL
 STREAM_RATE_LIMIT_SQL = msg_sql.PREDICT_CLOSE_SQL
 RESTART_SCORING_FROM_CHECKPOINT_SQL = msg_sql.PREDICT_CLOSE_SQL
 BACKFILL_TOPIC_AVAILABLE_NOW_SQL = msg_sql.PREDICT_CLOSE_SQL
+RUN_QUOTE_SCORER_SQL = "WITH " + PARSED_RECORDS_CTE + f"""
+SELECT symbol, bar_ts, "open", high, low, "close", volume, {TEST_MODEL_PREDICTION} AS predicted_close,
+       CASE WHEN "timestamp" < TIMESTAMPTZ '2024-02-19 00:00:00+00' THEN 1 ELSE 2 END AS run
+FROM checked
+"""
 
 STREAM_LATEST_BAR_PER_SYMBOL_SQL = "WITH " + PARSED_RECORDS_CTE + """
 SELECT symbol,

@@ -34,33 +34,57 @@ CSV_SCHEMA = T.StructType(
 )
 
 
+# Outer spaces belong to a symbol, and an empty one is not a missing one.
+_TEXT_AS_IS = {
+    "header": True,
+    "timestampFormat": CSV_TIMESTAMP_FORMAT,
+    "timeZone": "UTC",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# A line break would end the row, so it is written as its percent code, and so is
+# a percent sign before what looks like such a code.
+_CODES = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+
+
 def to_csv_layout(scored: DataFrame) -> DataFrame:
-    return scored.select(*[F.col(name).alias(header) for name, header in CSV_COLUMNS])
+    symbol = F.col("symbol")
+    coded = symbol
+    for plain, code in _CODES:
+        coded = F.replace(coded, F.lit(plain), F.lit(code))
+    columns = {"symbol": F.when(symbol.rlike(r"[\n\r]|%(25|0A|0D)"), coded).otherwise(symbol)}
+    return scored.select(*[columns.get(name, F.col(name)).alias(header) for name, header in CSV_COLUMNS])
 
 
 def write_scored_csv(scored: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write scored bars as CSV with a header; ``overwrite`` replaces the folder."""
-    (
-        to_csv_layout(scored)
-        .write.mode(mode)
-        .option("header", True)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("timeZone", "UTC")
-        .csv(path)
-    )
+    to_csv_layout(scored).write.mode(mode).options(**_TEXT_AS_IS).csv(path)
 
 
-def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_scored_csv(spark: SparkSession, path: str, keep: list[str] | None = None) -> DataFrame:
     """Read scored CSV files (part files, ``batch_id=N`` sub-folders) into typed rows.
 
-    A file without the trailing Symbol column reads with a null symbol.
+    Columns are found by the names in the header, in any order; files whose
+    headers differ from each other raise.  Without a Symbol column the symbol is
+    null; a header that lacks another column raises.  ``keep`` names further
+    columns to return, such as the folders' ``batch_id``.
     """
+    # Reads the first line of one file.
+    header = spark.read.option("header", True).csv(path).columns
+    kinds = {field.name: field for field in CSV_SCHEMA}
+    lacking = [name for name in kinds if name not in header and name != "Symbol"]
+    if lacking and header:
+        raise ValueError(f"the CSV header lacks {lacking}")
+    found = [kinds.get(name, T.StructField(name, T.StringType())) for name in header if name != "batch_id"]
     df = (
-        spark.read.schema(CSV_SCHEMA)
-        .option("header", True)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("timeZone", "UTC")
-        .option("mode", "PERMISSIVE")
+        spark.read.schema(T.StructType(found) if found else CSV_SCHEMA)
+        .options(**_TEXT_AS_IS, enforceSchema=False, nullValue="\u0000", mode="PERMISSIVE")
         .csv(path)
     )
-    return df.select(*[F.col(f"`{header}`").alias(name) for name, header in CSV_COLUMNS])
+    if "Symbol" not in df.columns:
+        df = df.withColumn("Symbol", F.lit(None).cast("string"))
+    symbol = F.col("Symbol")
+    for plain, code in reversed(_CODES):
+        symbol = F.replace(symbol, F.lit(code), F.lit(plain))
+    named = [F.col(f"`{header}`").alias(name) for name, header in CSV_COLUMNS]
+    return df.withColumn("Symbol", symbol).select(*named, *(keep or []))

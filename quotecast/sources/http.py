@@ -14,6 +14,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from quotecast.session import ship_code_by_value
 
 PAYLOAD_SCHEMA = (
-    "symbol string, request_url string, fetched_at timestamp, status_code int, body string, error string"
+    "payload_id long, symbol string, request_url string, fetched_at timestamp, status_code int, body string, error string"
 )
 DEFAULT_BASE_URL = "https://quotes.example.invalid/query"
 
@@ -60,9 +61,10 @@ def _fetcher(api_key: str | None, timeout_seconds: float, strict: bool):
                     error = f"{type(exc).__name__}: {exc}"
                 if strict and error is not None:
                     raise RuntimeError(f"could not read {url}: {error}")
-                rows.append((symbol, url, fetched_at, status, body, error))
+                payload_id = uuid.uuid4().int >> 65  # 63 random bits
+                rows.append((payload_id, symbol, url, fetched_at, status, body, error))
             yield pd.DataFrame(
-                rows, columns=["symbol", "request_url", "fetched_at", "status_code", "body", "error"]
+                rows, columns=["payload_id", "symbol", "request_url", "fetched_at", "status_code", "body", "error"]
             ).astype({"status_code": "Int32"})
 
     return fetch_all
@@ -77,7 +79,8 @@ def fetch_payloads(
 ) -> DataFrame:
     """Fetch every ``url`` of ``(symbol, url)`` rows into a payload table.
 
-    At most ``max_parallel_requests`` tasks fetch at once.  A retried task
+    Each payload gets an id of its own, so the table can go on to
+    ``explode_time_series``.  At most ``max_parallel_requests`` tasks fetch at once.  A retried task
     fetches its rows again, which the API treats as new requests.
     """
     ship_code_by_value()

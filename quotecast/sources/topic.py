@@ -6,18 +6,22 @@ Two transports share one interface:
   server list).  Needs the Kafka connector on the classpath.
 * ``files``: a folder of Parquet files per topic stands in for the broker
   (``broker`` is the root folder, the topic a sub-folder).  Publishing
-  appends files; a stream reads new files as they arrive.  A topic named
-  ``<name>.parquet`` is one exported file inside ``broker``.
+  appends files; a stream reads new files as they arrive.  A topic may also be
+  one exported file inside ``broker``.
 
+``options`` are passed to the connector, such as Kafka's security settings.
 Records read from either transport have the topic reader's seven columns.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast.operators.messages import MESSAGE_SCHEMA
+from quotecast.session import is_folder, path_exists
 
 TRANSPORTS = ("kafka", "files")
 
@@ -41,6 +45,7 @@ def publish(
     topic: str,
     transport: str = "files",
     max_records_per_file: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> None:
     """Append one record per row (columns ``key`` and ``value``) to a topic.
 
@@ -48,7 +53,8 @@ def publish(
     record.  Null or empty ``broker``/``topic`` raise before any data moves;
     a failed write raises.  With the files transport, rows that already
     carry the topic reader's columns keep them (an export republished as is);
-    other rows get their publish time as ``timestamp``.
+    other rows get their publish time as ``timestamp`` and an offset of their own
+    in a partition that stands for this call.
     """
     _check(broker, topic, transport)
     for name in ("key", "value"):
@@ -58,6 +64,7 @@ def publish(
         (
             records.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
             .write.format("kafka")
+            .options(**(options or {}))
             .option("kafka.bootstrap.servers", broker)
             .option("topic", topic)
             .save()
@@ -69,6 +76,8 @@ def publish(
         out = records.select(
             F.col("key").cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value"),
+            F.lit(uuid.uuid4().int % (1 << 31)).cast("int").alias("partition"),
+            F.monotonically_increasing_id().alias("offset"),
             F.current_timestamp().alias("timestamp"),
         )
     writer = out.write.mode("append")
@@ -91,19 +100,24 @@ def _complete(df: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def _file_reader(reader, broker: str, topic: str):
+def _file_reader(spark: SparkSession, reader, broker: str, topic: str):
     reader = reader.schema(MESSAGE_SCHEMA)
-    if topic.endswith(".parquet"):
+    path = topic_path(broker, topic)
+    if path_exists(spark, path) and not is_folder(spark, path):
+        # A stream watches folders only, so a single file is picked from its own.
         return reader.option("pathGlobFilter", topic).parquet(broker)
-    return reader.parquet(topic_path(broker, topic))
+    return reader.parquet(path)
 
 
-def read_topic(spark: SparkSession, broker: str, topic: str, transport: str = "files") -> DataFrame:
+def read_topic(
+    spark: SparkSession, broker: str, topic: str, transport: str = "files", options: dict[str, str] | None = None
+) -> DataFrame:
     """Every record currently in the topic, from the earliest, as a batch."""
     _check(broker, topic, transport)
     if transport == "kafka":
         return (
             spark.read.format("kafka")
+            .options(**(options or {}))
             .option("kafka.bootstrap.servers", broker)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
@@ -111,7 +125,7 @@ def read_topic(spark: SparkSession, broker: str, topic: str, transport: str = "f
             .load()
             .select(*MESSAGE_SCHEMA.fieldNames())
         )
-    return _complete(_file_reader(spark.read, broker, topic), topic)
+    return _complete(_file_reader(spark, spark.read, broker, topic), topic)
 
 
 def read_message_stream(
@@ -121,17 +135,22 @@ def read_message_stream(
     transport: str = "files",
     max_records_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = 10 << 30,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to a topic as a stream, starting from its earliest record.
 
     ``max_records_per_trigger`` caps each micro-batch for Kafka
     (``maxOffsetsPerTrigger``); the files transport caps by files per
-    trigger, so publish with ``max_records_per_file`` to cap records.
+    trigger, so publish with ``max_records_per_file`` to cap records.  Without
+    such a cap a micro-batch of files takes about ``max_bytes_per_trigger``, and
+    the rest waits for the next one.
     """
     _check(broker, topic, transport)
     if transport == "kafka":
         reader = (
             spark.readStream.format("kafka")
+            .options(**(options or {}))
             .option("kafka.bootstrap.servers", broker)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
@@ -142,4 +161,6 @@ def read_message_stream(
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return _complete(_file_reader(reader, broker, topic), topic)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    return _complete(_file_reader(spark, reader, broker, topic), topic)

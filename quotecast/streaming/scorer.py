@@ -9,6 +9,7 @@ live in a checkpoint folder of the query's own.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotecast.functions.model import TEST_MODEL, LinearModel
 from quotecast.operators.messages import parse_bars
 from quotecast.operators.scoring import predict_close
-from quotecast.session import path_exists
+from quotecast.session import path_exists, remove_folder
 from quotecast.sources import csv_files
 
 KEEP_MODES = ("all", "latest")
@@ -58,14 +59,16 @@ def csv_batch_sink(out_dir: str, keep: str = "all"):
         raise ValueError(f"keep must be one of {KEEP_MODES}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            target = f"{out_dir}/batch_id={batch_id}" if keep == "all" else out_dir
-            csv_files.write_scored_csv(batch, target, mode="overwrite")
-        finally:
-            batch.unpersist()
+        if keep == "latest":
+            if not batch.isEmpty():  # reads up to the first row
+                csv_files.write_scored_csv(batch, out_dir, mode="overwrite")
+            return
+        # Whether a batch is empty shows once it is written, so it is read once and never held in memory.
+        target = f"{out_dir}/batch_id={batch_id}"
+        csv_files.write_scored_csv(batch, target, mode="overwrite")
+        written = batch.sparkSession.read.option("header", True).csv(target)
+        if written.isEmpty():
+            remove_folder(batch.sparkSession, target)
 
     return write
 
@@ -96,10 +99,21 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         query.stop()
 
 
-def run_timed(query: StreamingQuery, max_wait_seconds: float = 50.0) -> bool:
-    """Wait up to ``max_wait_seconds`` for the query, then stop it; True if it ended by itself."""
+def run_timed(query: StreamingQuery, max_wait_seconds: float = 50.0) -> None:
+    """Wait until the query has caught up or the time is over, then stop it between batches.
+
+    A query that fails raises its error.
+    """
+    deadline = time.time() + max_wait_seconds
     try:
-        return bool(query.awaitTermination(max_wait_seconds))
+        while query.isActive:
+            status = query.status
+            idle = not status["isTriggerActive"]
+            if idle and (time.time() >= deadline or query.lastProgress is not None and not status["isDataAvailable"]):
+                break
+            time.sleep(0.2)
+        if query.exception() is not None:
+            raise query.exception()
     finally:
         query.stop()
 
@@ -119,3 +133,10 @@ def read_scored_output(spark: SparkSession, out_dir: str) -> DataFrame:
             *[F.col(f"`{header}`").alias(name) for name, header in csv_files.CSV_COLUMNS]
         )
     return csv_files.read_scored_csv(spark, out_dir)
+
+
+def read_scored_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The scored rows of all batch folders, with the number of their micro-batch."""
+    if not path_exists(spark, out_dir):
+        return read_scored_output(spark, out_dir).withColumn("batch_id", F.lit(0).cast("long"))
+    return csv_files.read_scored_csv(spark, out_dir, keep=["batch_id"])

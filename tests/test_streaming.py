@@ -14,6 +14,7 @@ from quotecast.plans import bars_table, streams
 from quotecast.sources import topic
 from quotecast.sources.tables import read_table
 from quotecast.streaming import scorer as sc
+from tests.conftest import rows_of
 
 COLS = scoring.SCORED_BAR_COLUMNS
 
@@ -133,6 +134,10 @@ def test_keep_all_and_latest_modes(spark, scratch):
 def test_rate_limit_caps_every_batch(spark, small_dir):
     out = streams.stream_rate_limit(spark, small_dir, max_records=150)
     assert same(out, batch_scored(spark, small_dir))
+    # Each record gives one row, so the folders of the micro-batches show their sizes.
+    folder = out.inputFiles()[0].rsplit("/batch_id=", 1)[0]
+    sizes = [r["count"] for r in sc.read_scored_batches(spark, folder).groupBy("batch_id").count().collect()]
+    assert len(sizes) > 5 and max(sizes) <= 150
     query = [q for q in spark.streams.active if q.name == "stream_rate_limit"]
     assert not query
 
@@ -211,3 +216,52 @@ def test_dedup_across_batches(spark, small_dir, scratch):
     sc.run_available_now(query)
     out = spark.read.parquet(f"{scratch}/out")
     assert out.count() == msgs.select("topic", "partition", "offset").distinct().count()
+
+
+def as_folder(spark, small_dir, scratch) -> str:
+    """The small tables again, with the topic export stored as a folder of files."""
+    for name in ("tickers", "quote_payloads"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{scratch}/{name}.parquet")
+    read_table(spark, small_dir, "quote_messages").repartition(3).write.parquet(f"{scratch}/quote_messages.parquet")
+    return scratch
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.read_message_stream,
+        streams.parse_message_stream,
+        streams.stream_score_bars_to_csv,
+        streams.stream_timed_run,
+        streams.backfill_topic_available_now,
+        streams.stream_latest_bar_per_symbol,
+        streams.stream_error_windows,
+        streams.stream_dedup_messages,
+    ],
+)
+def test_topic_stored_as_a_folder_gives_the_same_rows(spark, small_dir, scratch, job):
+    found = rows_of(job(spark, as_folder(spark, small_dir, scratch)))
+    assert found and found == rows_of(job(spark, small_dir))
+
+
+def test_timed_run_raises_when_the_stream_fails(spark, small_dir, scratch):
+    os.symlink(f"{small_dir}/tickers.parquet", f"{scratch}/tickers.parquet")
+    os.mkdir(f"{scratch}/quote_messages.parquet")
+    with open(f"{scratch}/quote_messages.parquet/part-0.parquet", "wb") as damaged:
+        damaged.write(b"made up: this is no Parquet file")
+    with pytest.raises(Exception):
+        streams.stream_timed_run(spark, scratch)
+
+
+def test_scorer_resumes_in_a_later_call(spark, small_dir):
+    found = streams.run_quote_scorer(spark, small_dir)
+    assert same(found.drop("run"), batch_scored(spark, small_dir))
+    early = read_table(spark, small_dir, "quote_messages").filter("timestamp < timestamp'2024-02-19T00:00:00Z'").count()
+    assert found.filter("run = 1").count() == early > 0
+
+
+def test_published_records_have_offsets_of_their_own(spark, scratch):
+    records = spark.createDataFrame([(b"k", b"1"), (b"k", b"2"), (b"k", b"3")], "key binary, value binary")
+    for _ in range(2):
+        topic.publish(records, scratch, "t")
+    assert topic.read_topic(spark, scratch, "t").select("topic", "partition", "offset").distinct().count() == 6
