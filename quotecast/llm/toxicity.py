@@ -17,8 +17,8 @@ from __future__ import annotations
 import re
 import string
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain as chained
 from typing import NamedTuple
 
 import numpy as np
@@ -41,8 +41,19 @@ def bare_word(word: str) -> str:
 
 
 def beginnings(word: str) -> list[str]:
-    """The whole word (marked by a space) and its beginnings of three to six letters."""
-    return [word + " ", *(word[:k] for k in range(3, 7) if len(word) >= k)]
+    """The whole word (marked by a space) and its beginnings of six to three letters."""
+    return [word + " ", *(word[:k] for k in range(6, 2, -1) if len(word) >= k)]
+
+
+def beginning_codes(word: str) -> list[int]:
+    """Five numbers for a word's beginnings, smaller for longer ones; -1 where it has none."""
+    if not word:
+        return [-1] * 5
+    codes = [-1] * 5
+    for part in beginnings(word):
+        place = 0 if part[-1] == " " else 7 - len(part)
+        codes[place] = place << 32 | zlib.crc32(part.encode("utf-8", "replace"))
+    return codes
 
 
 def word_features(word: str) -> list[int]:
@@ -109,23 +120,23 @@ def toxic_odds(odds: np.ndarray, lengths: np.ndarray, chain: Chain) -> np.ndarra
     return ahead
 
 
-def tag_texts(texts: list[list[str]], known: WordOdds, chain: Chain) -> list[np.ndarray]:
-    """Each word's probability of being toxic, for texts given as words.
+def tag_odds(texts: list[np.ndarray], chain: Chain) -> list[np.ndarray]:
+    """Each word's probability of being toxic, for texts given as the odds of their words.
 
     Texts of similar length are tagged together.
     """
     order = sorted(range(len(texts)), key=lambda k: -len(texts[k]))
     found: list[np.ndarray] = [np.empty(0)] * len(texts)
     start = 0
-    while start < len(order) and texts[order[start]]:
+    while start < len(order) and len(texts[order[start]]):
         longest = len(texts[order[start]])
         end = start + 1
         while end < len(order) and 2 * len(texts[order[end]]) >= longest:
             end += 1
-        some = [k for k in order[start:end]]
+        some = order[start:end]
         odds = np.ones((longest, len(some)))
         for column, k in enumerate(some):
-            odds[: len(texts[k]), column] = np.fromiter(map(known.__getitem__, texts[k]), float, len(texts[k]))
+            odds[: len(texts[k]), column] = texts[k]
         marginal = toxic_odds(odds, np.array([len(texts[k]) for k in some]), chain)
         for column, k in enumerate(some):
             own = marginal[: len(texts[k]), column]
@@ -134,56 +145,67 @@ def tag_texts(texts: list[list[str]], known: WordOdds, chain: Chain) -> list[np.
     return found
 
 
-def toxic_beginnings(texts: list[set[str]], toxic: np.ndarray, least_texts: int = 3, most_clean: float = 0.001) -> set[str]:
-    """Beginnings that explain toxic texts (given as sets of beginnings), the most telling first.
+def telling_beginnings(
+    texts: list[np.ndarray], parts: np.ndarray, toxic: np.ndarray, least_texts: int = 3, most_clean: float = 0.001
+) -> np.ndarray:
+    """Beginnings that explain toxic texts, the most telling first.
 
-    One that more than ``most_clean`` of the clean texts have is no explanation,
-    nor one for fewer than ``least_texts`` texts that no other explains.
+    ``texts`` are the numbers of their words, ``parts`` has a row of hashed
+    beginnings per word, the whole word first and then from long to short.  One
+    that more than ``most_clean`` of the clean texts have is no explanation, nor
+    one for fewer than ``least_texts`` texts that no other explains.
     """
-    clean = Counter(part for text, bad in zip(texts, toxic) if not bad for part in text)
-    limit = most_clean * max(1, (~toxic).sum())
-    open_texts = {k: {p for p in texts[k] if clean[p] <= limit} for k in np.flatnonzero(toxic)}
-    counts = Counter(part for text in open_texts.values() for part in text)
-    chosen = set()
-    while counts:
-        # Of equal ones the longest says most; then the alphabet decides, so reruns agree.
-        part, count = max(counts.items(), key=lambda item: (item[1], len(item[0]), item[0]))
-        if count < least_texts:
-            break
-        chosen.add(part)
-        for k in [k for k, text in open_texts.items() if part in text]:
-            counts.subtract(open_texts.pop(k))
-    return chosen
-
-
-def fit_chain(words: list[str], segments: np.ndarray, tags: np.ndarray, importance: np.ndarray, steps: int = 100) -> Chain:
+    own = [np.unique(parts[np.unique(text)]) for text, bad in zip(texts, toxic) if bad]
+    names, counts = np.unique(np.concatenate(own), return_counts=True)
+    names = names[(counts >= least_texts) & (names >= 0)]
+    clean = np.zeros(len(names), np.int64)
+    for text, bad in zip(texts, toxic):
+        if not bad:
+            clean += np.isin(names, parts[np.unique(text)])
+    names = names[clean <= most_clean * max(1, (~toxic).sum())]
+    # Of equally telling ones the longest says most: codes are numbered from long to short.
+    texts_of = [np.flatnonzero(np.isin(names, some)) for some in own]
+    counts = np.bincount(np.concatenate(texts_of), minlength=len(names)) if len(names) else np.zeros(0, np.int64)
+    still, chosen = list(range(len(own))), []
+    while len(counts) and counts.max() >= least_texts:
+        best = int(counts.argmax())
+        chosen.append(names[best])
+        for k in [k for k in still if best in texts_of[k]]:
+            counts[texts_of[k]] -= 1
+            still.remove(k)
+    return np.array(chosen, np.int64)
+
+
+def fit_chain(words: list[str], segments: np.ndarray, tags: np.ndarray, steps: int = 100) -> Chain:
     """Fit the field to labelled segments of equal length by gradient steps.
 
     ``segments`` holds positions in ``words``, a column per segment; ``tags`` is 1
     where a word is toxic.  The gradient of the likelihood is the difference
     between what the labels say and what the field expects.
     """
-    bare = [word_features(bare_word(word)) for word in words]
-    rows = np.repeat(np.arange(len(words)), [len(f) for f in bare])
-    columns = np.concatenate([np.array(f) for f in bare])
+    seen, place = np.unique(segments, return_inverse=True)
+    segments = place.reshape(segments.shape)
+    features = [word_features(bare_word(words[k])) for k in seen]
+    rows = np.repeat(np.arange(len(seen)), [len(f) for f in features])
+    columns = np.fromiter(chained.from_iterable(features), np.int64, len(rows))
     length, count = segments.shape
-    importance = importance / importance.sum()
     weights, moves, begin = np.zeros(BUCKETS), np.zeros((2, 2)), 0.0
     past, past_moves, past_begin = np.full(BUCKETS, 1e-12), np.full((2, 2), 1e-12), 1e-12
     lengths = np.full(count, length)
-    seen = np.array([[((1 - tags[:-1]) * (1 - tags[1:]) * importance).sum(), ((1 - tags[:-1]) * tags[1:] * importance).sum()],
-                     [(tags[:-1] * (1 - tags[1:]) * importance).sum(), (tags[:-1] * tags[1:] * importance).sum()]])
+    kinds = np.stack([1 - tags, tags])
+    labelled = np.einsum("alc,blc->ab", kinds[:, :-1], kinds[:, 1:]) / count
     for _ in range(steps):
-        total = np.clip(np.bincount(rows, weights[columns], len(words)), -60, 60)
+        total = np.clip(np.bincount(rows, weights[columns], len(seen)), -60, 60)
         odds = np.exp(total)[segments]
         chain = Chain(weights, np.exp(moves), float(np.exp(begin)))
         marginal = toxic_odds(odds, lengths, chain)
         marginal = marginal / (1 + marginal)
         # Expected pairs of tags: the marginals of neighbours and the factor that ties them.
         pair = expected_pairs(odds, marginal, chain)
-        miss = (marginal - tags) * importance
-        slope = np.bincount(columns, np.bincount(segments.ravel(), miss.ravel(), len(words))[rows], BUCKETS) + 1e-7 * weights
-        slope_moves = (pair * importance).sum(axis=(2, 3)) - seen + 1e-4 * moves
+        miss = (marginal - tags) / count
+        by_word = np.bincount(segments.ravel(), miss.ravel(), len(seen))
+        slope = np.bincount(columns, by_word[rows], BUCKETS) + 1e-7 * weights
+        slope_moves = pair.sum(axis=(2, 3)) / count - labelled + 1e-4 * moves
         slope_begin = miss[0].sum() + 1e-4 * begin
         past += slope**2
         past_moves += slope_moves**2
@@ -205,7 +227,8 @@ def expected_pairs(odds: np.ndarray, marginal: np.ndarray, chain: Chain) -> np.n
     toxic_next, clean_next = marginal[1:], 1 - marginal[1:]
     # Given the next tag, only the words so far decide the tag before it.
     from_toxic, to_clean = tt * before / (ct + tt * before), tc * before / (cc + tc * before)
-    return np.array([[clean_next * (1 - to_clean), toxic_next * (1 - from_toxic)], [clean_next * to_clean, toxic_next * from_toxic]])
+    from_clean_tag = [clean_next * (1 - to_clean), toxic_next * (1 - from_toxic)]
+    return np.array([from_clean_tag, [clean_next * to_clean, toxic_next * from_toxic]])
 
 
 def _expected_words(marginals: Iterable[np.ndarray]) -> np.ndarray:
@@ -216,7 +239,9 @@ def _expected_words(marginals: Iterable[np.ndarray]) -> np.ndarray:
     return np.log(np.array([p[p >= 0.5].sum() for p in marginals]) + 0.1)
 
 
-def fit_documents(marginals: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray, steps: int = 50) -> tuple[float, float]:
+def fit_documents(
+    marginals: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray, steps: int = 50
+) -> tuple[float, float]:
     """Logistic regression of the documents' labels on their expected number of toxic words."""
     inputs = np.stack([_expected_words(marginals), np.ones(len(marginals))], axis=1)
     weights = np.zeros(2)
@@ -232,7 +257,7 @@ def fit_documents(marginals: list[np.ndarray], toxic: np.ndarray, importance: np
 def train_chain(
     docs: DataFrame,
     labels: DataFrame,
-    most_per_label: int = 4000,
+    most_per_label: int = 3000,
     most_bytes: int = 1 << 16,
     segment_words: int = 32,
     most_segments: int = 20_000,
@@ -247,34 +272,35 @@ def train_chain(
     toxic = sample["label"].to_numpy() > 0 if len(sample) else np.zeros(0, bool)
     if not toxic.any() or toxic.all():
         return None
-    texts = [(x.as_py() or b"").decode("utf-8", "replace").split() for x in sample["text"]]
-    parts: dict[str, list[str]] = {}
-    for word in {word for text in texts for word in text}:
-        parts[word] = beginnings(bare_word(word)) if bare_word(word) else []
-    telling = toxic_beginnings([{p for word in set(text) for p in parts[word]} for text in texts], toxic)
-    marked = {word for word, own in parts.items() if not telling.isdisjoint(own)}
-
-    # Segments with toxic words first, then those of clean documents and the rest, in turn.
+    # Words become numbers at once, which keeps the sample small in memory.
+    numbers = {"": 0}
+    texts = []
+    for content in sample["text"]:
+        split = (content.as_py() or b"").decode("utf-8", "replace").split()
+        texts.append(np.array([numbers.setdefault(word, len(numbers)) for word in split], np.int32))
+    words = list(numbers)
+    parts = np.array([beginning_codes(bare_word(word)) for word in words])
+    marked = np.isin(parts, telling_beginnings(texts, parts, toxic)).any(axis=1)
+
     cut = [
-        (text[k : k + segment_words], bad, weight)
-        for text, bad, weight in zip(texts, toxic, sample["weight"].to_numpy())
+        (text[k : k + segment_words], bad)
+        for text, bad in zip(texts, toxic)
         for k in range(0, len(text), segment_words)
     ]
-    hit = [any(word in marked for word in words) for words, _, _ in cut]
-    with_toxic = [c for c, h in zip(cut, hit) if h and c[1]]
-    others = [c for c, h in zip(cut, hit) if not (h and c[1])]
+    hit = np.array([bad and marked[some].any() for some, bad in cut])
     half = most_segments // 2
-    with_toxic = with_toxic[:: max(1, len(with_toxic) // half)][:half]
-    others = others[:: max(1, len(others) // half)][:half]
-    used = with_toxic + others
-    numbers = {"": 0}
-    segments = np.zeros((segment_words, len(used)), np.int64)
+    used = []
+    for group in (np.flatnonzero(hit), np.flatnonzero(~hit)):
+        used += [cut[k] for k in group[:: max(1, -(-len(group) // half))]]
+    segments = np.zeros((segment_words, len(used)), np.int32)
     tags = np.zeros((segment_words, len(used)))
-    for column, (words, bad, _) in enumerate(used):
-        segments[: len(words), column] = [numbers.setdefault(word, len(numbers)) for word in words]
-        tags[: len(words), column] = [bad and word in marked for word in words]
-    chain = fit_chain(list(numbers), segments, tags, np.ones(len(used)))
-    slope, level = fit_documents(tag_texts(texts, WordOdds(chain.words), chain), toxic, sample["weight"].to_numpy())
+    for column, (some, bad) in enumerate(used):
+        segments[: len(some), column] = some
+        tags[: len(some), column] = marked[some] & bad
+    chain = fit_chain(words, segments, tags)
+    known = WordOdds(chain.words)
+    odds = np.array([known[word] for word in words])
+    slope, level = fit_documents(tag_odds([odds[text] for text in texts], chain), toxic, sample["weight"].to_numpy())
     return chain._replace(slope=slope, level=level)
 
 
@@ -308,10 +334,12 @@ def score_toxicity(docs: DataFrame, chain: Chain | None) -> DataFrame:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             for rows, texts in texts_by_size(batch, 8 << 20):
-                marginals = tag_texts([text.split() for text in texts], known, model)
+                words = (text.split() for text in texts)
+                marginals = tag_odds([np.fromiter(map(known.__getitem__, w), float, len(w)) for w in words], model)
                 points = np.clip(model.slope * _expected_words(marginals) + model.level, -60, 60)
                 spans = [toxic_spans(text, p) for text, p in zip(texts, marginals)]
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(1 / (1 + np.exp(-points))), pa.array(spans, kind)], ["doc_id", "score", "spans"])
+                scores = pa.array(1 / (1 + np.exp(-points)))
+                yield rows.drop_columns("text").append_column("score", scores).append_column("spans", pa.array(spans, kind))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     return texts.mapInArrow(score, f"doc_id long, score double, spans {SPANS}")
