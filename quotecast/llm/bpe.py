@@ -44,7 +44,7 @@ class PrefixEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._halves: dict[int, tuple[int, int] | None] = {}
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}
         self._recent: tuple[bytes, list[int]] = b"", []
 
     def _merge_below(self, token: bytes, limit: int) -> list[bytes]:
@@ -71,7 +71,7 @@ class PrefixEncoder:
         whether the pieces that then met at the border would have merged sooner.
         Of equal merges the left one comes first.
         """
-        key = (left, right)
+        key = left << 32 | right
         if key not in self._apart:
             self._apart[key] = self._never_merged(left, right)
         return self._apart[key]
@@ -174,14 +174,30 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     """
     ship_code_by_value()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(partial(_encode_batches, ranks_path=ranks_path, pattern=pattern), "doc_id long, ids array<int>")
+    encode = partial(_encode_batches, ranks_path=ranks_path, pattern=pattern)
+    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the bytes that the ids of each row stand for."""
     ship_code_by_value()
-    rows = encoded.select("doc_id", "ids")
-    return rows.mapInArrow(partial(_decode_batches, ranks_path=ranks_path), "doc_id long, ids array<int>, decoded binary")
+    decode = partial(_decode_batches, ranks_path=ranks_path)
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Return (doc_id, ids, decoded): ``encode_texts`` and ``decode_ids`` in one pass.
+
+    Each task decodes the ids it has just made, so they move between processes
+    once and a core needs one Python worker instead of two.
+    """
+    ship_code_by_value()
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode_batches(_encode_batches(batches, ranks_path, pattern), ranks_path)
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(both, "doc_id long, ids array<int>, decoded binary")
 
 
 def encoding_digests(decoded: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def principal_directions(sample: np.ndarray, count: int) -> np.ndarray:
     return directions[:, ::-1][:, :count]
 
 
-def _place(batches: Iterator[pa.RecordBatch], directions: dict[int, np.ndarray], leading: int) -> Iterator[pa.RecordBatch]:
+def _place(
+    batches: Iterator[pa.RecordBatch], directions: dict[int, np.ndarray], leading: int
+) -> Iterator[pa.RecordBatch]:
     """Add the leading coordinates, from the sample's directions where it has the vector's length."""
     for batch in batches:
         sizes = batch["dim"].to_numpy()
@@ -65,7 +67,9 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[
         yield batch.set_column(batch.schema.get_field_index("block"), "block", number)
 
 
-def interval_links(units: np.ndarray, lead: np.ndarray, middle: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def interval_links(
+    units: np.ndarray, lead: np.ndarray, middle: int, least: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs with a cosine of ``least`` or more: [0, middle) against the rest, or all within if there is none."""
     total, reach = len(units), 2 - 2 * least + SLACK
     work = [(0, middle, middle, total) if middle < total else (0, total, 0, total)]
@@ -113,16 +117,19 @@ def block_pairs(scratch: Scratch, rows: DataFrame, reach: float, leading: int) -
     Blocks meet through the cells of their first coordinate, which is the first
     key of the sequence, so that blocks far apart in it are never compared.
     """
-    sides = [(F.min(F.col("lead")[k]).alias(f"low{k}"), F.max(F.col("lead")[k]).alias(f"high{k}")) for k in range(leading)]
-    boxes = rows.groupBy("block", "label", "dim").agg(*(side for pair in sides for side in pair))
-    boxes = scratch.write(boxes, "boxes")
+    lows = [F.min(F.col("lead")[k]).alias(f"low{k}") for k in range(leading)]
+    highs = [F.max(F.col("lead")[k]).alias(f"high{k}") for k in range(leading)]
+    boxes = scratch.write(rows.groupBy("block", "label", "dim").agg(*lows, *highs), "boxes")
     own = F.sequence(F.floor(F.col("low0") / reach), F.floor(F.col("high0") / reach))
     near = F.sequence(F.floor(F.col("low0") / reach) - 1, F.floor(F.col("high0") / reach) + 1)
     left = boxes.withColumn("cell", F.explode(own))
+    edges = [f"{side}{k}" for k in range(leading) for side in ("low", "high")]
     right = boxes.withColumn("cell", F.explode(near)).select(
-        "label", "dim", "cell", F.col("block").alias("b"), *(F.col(f"{s}{k}").alias(f"b_{s}{k}") for k in range(leading) for s in ("low", "high"))
+        "label", "dim", "cell", F.col("block").alias("b"), *(F.col(edge).alias(f"b_{edge}") for edge in edges)
+    )
+    gaps = (
+        F.greatest(F.expr(f"b_low{k} - high{k}"), F.expr(f"low{k} - b_high{k}"), F.lit(0.0)) for k in range(leading)
     )
-    gaps = (F.greatest(F.col(f"b_low{k}") - F.col(f"high{k}"), F.col(f"low{k}") - F.col(f"b_high{k}"), F.lit(0.0)) for k in range(leading))
     distance = reduce(lambda total, gap: total + gap * gap, gaps, F.lit(0.0))
     pairs = left.join(right, ["label", "dim", "cell"]).where(distance <= reach * reach)
     return pairs.select(F.least("block", "b").alias("a"), F.greatest("block", "b").alias("b")).distinct()
@@ -152,12 +159,14 @@ def near_duplicate_vectors(
     distinct = groups.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     distinct = scratch.write(distinct.withColumn("dim", F.size("vector")), "distinct")
 
-    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow()["vector"].to_pylist()
+    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow()
     by_size: dict[int, list] = {}
-    for vector in sample:
+    for vector in sample["vector"].to_pylist():
         by_size.setdefault(len(vector), []).append(vector)
     directions = {
-        size: principal_directions(unit_rows(np.array(some, float)), leading) for size, some in by_size.items() if len(some) > 1
+        size: principal_directions(unit_rows(np.array(some, float)), leading)
+        for size, some in by_size.items()
+        if len(some) > 1
     }
 
     reach = float(np.sqrt(2 - 2 * min_cosine + SLACK))

@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text with a byte-level BPE vocabulary and decode the ids again."""
     ranks = bpe.tokenizer_file("byte_bpe_50k.tiktoken")
-    return bpe.encoding_digests(bpe.decode_ids(bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks))
+    return bpe.encoding_digests(bpe.encode_and_decode(read_table(spark, data_dir, "documents"), ranks))
 
 
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ def source_targets(
     while True:
         at_limit = F.col("most") <= F.col("weight") * level
         limited, weight = ranked.agg(
-            F.sum(F.when(at_limit, F.col("most")).otherwise(0.0)), F.sum(F.when(at_limit, 0.0).otherwise(F.col("weight")))
+            F.sum(F.when(at_limit, F.col("most")).otherwise(0.0)),
+            F.sum(F.when(at_limit, 0.0).otherwise(F.col("weight"))),
         ).first()
         higher = (total - limited) / weight if weight else level
         if higher <= level:

@@ -170,7 +170,10 @@ def score_quality(
     """
     if model is None:
         return docs.selectExpr(
-            "doc_id", "CAST(NULL AS double) AS expected_grade", "CAST(NULL AS double) AS tail_probability", "true AS keep"
+            "doc_id",
+            "CAST(NULL AS double) AS expected_grade",
+            "CAST(NULL AS double) AS tail_probability",
+            "true AS keep",
         )
     ship_code_by_value()
     judged = docs.select("doc_id", _judge(model, least_grade).alias("judged"))

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, most_per_label: int, most_bytes: int) -> DataFrame:
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label: Column, most_per_label: int, most_bytes: int
+) -> DataFrame:
     """Return (doc_id, text, label, weight) for at most ``most_per_label`` documents of each label.
 
     ``labels`` has doc_id and what ``label`` is computed from; null labels are left
@@ -31,5 +33,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, most_per_l
         return docs.sparkSession.createDataFrame([], "doc_id long, text binary, label int, weight double")
     sample = F.broadcast(reduce(DataFrame.union, chosen))  # bounded by the limits
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    joined = texts.join(sample, F.col("doc_id") == F.col("rated_id")).where(F.coalesce(F.octet_length("text"), F.lit(0)) <= most_bytes)
+    texts = texts.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= most_bytes)
+    joined = texts.join(sample, F.col("doc_id") == F.col("rated_id"))
     return joined.select("doc_id", "text", "label", "weight")

@@ -38,7 +38,12 @@ class Rule(NamedTuple):
 
 # Passwords and tokens that are assigned, cloud access keys, and long hexadecimal keys.
 RULES = (
-    Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""", 8, 2),
+    Rule(
+        "assign",
+        r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""",
+        least=8,
+        group=2,
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]+", 32),
 )
@@ -132,7 +137,9 @@ def mask_secrets(text: str, spans: list[dict], mask: str) -> str:
     return "".join([*parts, text[at:]])
 
 
-def redact_secrets(docs: DataFrame, ledger_path: str, mask: str = "[secret]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, ledger_path: str, mask: str = "[secret]", rules: tuple[Rule, ...] = RULES
+) -> DataFrame:
     """Return all documents, with the secrets in their texts masked and ``n_chars`` brought up to date.
 
     Texts without secrets stay as they are, null ones included.
@@ -152,4 +159,5 @@ def redact_secrets(docs: DataFrame, ledger_path: str, mask: str = "[secret]", ru
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length("text").cast("long")
     whole = [F.col(f"row.`{c}`").alias(c) for c in docs.columns]
-    return clean.select(*whole).union(dirty.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns)))
+    masked_rows = dirty.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
+    return clean.select(*whole).union(masked_rows)

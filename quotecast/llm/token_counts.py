@@ -50,7 +50,7 @@ def _count_batches(
                     parts, rows, held = [], [], 0
         if parts:
             np.add.at(counts, rows, lengths(parts))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(counts)], ["doc_id", "n_bytes", "n_tokens"])
+        yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts))
 
 
 def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, batch_chars: int = 1 << 17) -> DataFrame:
@@ -64,9 +64,8 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, batch_char
     """
     ship_code_by_value()
     text = F.col("text").cast("binary")
-    rows = docs.select(
-        F.col("doc_id").cast("long"), text.alias("text"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes")
-    )
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+    rows = docs.select(F.col("doc_id").cast("long"), size.alias("n_bytes"), text.alias("text"))
     count = partial(_count_batches, model_path=model_path, batch_chars=batch_chars)
     counted = rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -33,7 +33,8 @@ INDEX = "doc_id long, file string, first long, n_tokens long"
 
 def _open(path: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a path or URI, and the path there."""
-    return pafs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{os.path.abspath(path)}")
+    is_uri = "://" in path or path.startswith("file:")
+    return pafs.FileSystem.from_uri(path if is_uri else f"file://{os.path.abspath(path)}")
 
 
 class SequenceFile:
@@ -155,20 +156,24 @@ def write_token_files(
     end_id: int,
     sequence_length: int = 2048,
     ids_per_file: int = 1 << 28,
+    bytes_per_part: int = 1 << 26,
 ) -> DataFrame:
     """Write the ids of every whole text to files in ``folder`` and return their index.
 
     The index has a row per document: (doc_id, file, first, n_tokens), with
     the position of its first id in the file and the number of its ids, the end
     id included.  Null and empty texts have only the end id; documents without a
-    doc_id come first and rows that repeat one stay together.  A task that is
+    doc_id come first and rows that repeat one stay together.  A task encodes
+    about ``bytes_per_part`` of text.  A task that is
     repeated writes new files, and the index names only those of the task that
     succeeded.
     """
     ship_code_by_value()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     # Texts move once, before they are encoded: ids take more room than texts.
-    placed = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Large parts give few files and repeat most of their words.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    placed = texts.repartitionByRange(size // bytes_per_part + 1, "doc_id").sortWithinPartitions("doc_id")
     placed = placed.select("doc_id", F.spark_partition_id().cast("long").alias("part"), "text")
     write = partial(
         _write_batches,

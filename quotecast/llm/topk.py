@@ -200,17 +200,18 @@ def top_products(
     """
     ship_code_by_value()
     scratch = Scratch(data.sparkSession, "topk")
-    kinds = "vec_id long, vector array<double>"
-    data = scratch.write(data.select("vec_id", F.col("vector").cast("array<double>")).dropDuplicates(["vec_id"]), "data")
+    kinds = "vec_id long, vector array<double>, cell long, away double"
+    numbers = F.col("vector").cast("array<double>")
+    data = scratch.write(data.select("vec_id", numbers).dropDuplicates(["vec_id"]), "data")
     sample = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toArrow()["vector"]
     if not len(sample):
         return data.sparkSession.createDataFrame([], RESULT)
     sample = matrix(sample)
     middle = sample[first_centres(sample, centres)]
     assign = partial(_assign, centres=middle)
-    asked = queries.select("vec_id", F.col("vector").cast("array<double>")).dropDuplicates(["vec_id"])
-    points, data_blocks = _blocks(scratch.write(data.mapInArrow(assign, f"{kinds}, cell long, away double"), "points"), data_rows)
-    asking, query_blocks = _blocks(scratch.write(asked.mapInArrow(assign, f"{kinds}, cell long, away double"), "asking"), query_rows)
+    asked = queries.select("vec_id", numbers).dropDuplicates(["vec_id"])
+    points, data_blocks = _blocks(scratch.write(data.mapInArrow(assign, kinds), "points"), data_rows)
+    asking, query_blocks = _blocks(scratch.write(asked.mapInArrow(assign, kinds), "asking"), query_rows)
     if not query_blocks:
         return data.sparkSession.createDataFrame([], RESULT)
 
@@ -218,7 +219,9 @@ def top_products(
         return _search(rows, k)
 
     def results(pairs: DataFrame, asking: DataFrame) -> DataFrame:
-        ask = asking.join(pairs, asking["block"] == pairs["a"]).select("a", "b", "vec_id", "vector", "least", F.lit(True).alias("asks"))
+        ask = asking.join(pairs, asking["block"] == pairs["a"]).select(
+            "a", "b", "vec_id", "vector", "least", F.lit(True).alias("asks")
+        )
         tell = points.join(pairs, points["block"] == pairs["b"]).select(
             "a", "b", "vec_id", "vector", F.lit(0.0).alias("least"), F.lit(False).alias("asks")
         )
@@ -230,8 +233,9 @@ def top_products(
     own = asking.select(F.col("block").alias("a"), (home + F.pmod(F.col("block"), spread)).alias("b")).distinct()
     own = scratch.write(own, "own")
     first = scratch.write(results(own, asking.withColumn("least", F.lit(float("-inf")))), "first")
-    reached = _best(first, k).where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("least"))
-    aiming = asking.join(reached.withColumnRenamed("query_id", "vec_id"), "vec_id", "left").fillna(float("-inf"), ["least"])
+    reached = _best(first, k).where(F.col("rank") == k)
+    reached = reached.select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("least"))
+    aiming = asking.join(reached, "vec_id", "left").fillna(float("-inf"), ["least"])
     aiming = scratch.write(aiming, "aiming")
 
     # Then it searches all other blocks that could hold a score as high as its worst k-th one.
