@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the mix, with the checksum of the decoded ids to compare the texts with."""
     ranks = bpe.tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
+    decoded = bpe.encode_and_decode(docs, ranks)
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("text_sha256"))
 
 
