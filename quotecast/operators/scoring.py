@@ -8,8 +8,6 @@ map-side partial aggregation, so a busy symbol never lands whole in one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ from quotecast.functions.model import TEST_MODEL, LinearModel, predicted_close,
 
 MODEL_COLUMNS = ["intercept", "w_open", "w_high", "w_low", "w_volume"]
 SCORED_BAR_COLUMNS = ["symbol", "bar_ts", *NUMBER_COLUMNS, "predicted_close"]
-# How many registry models one pass over the bars scores.
-MODELS_PER_PASS = 200
 
 
 def predict_close(bars: DataFrame, model: LinearModel = TEST_MODEL, out: str = "predicted_close") -> DataFrame:
@@ -106,38 +102,25 @@ def prediction_errors(scored: DataFrame, by: list[str | Column] | None = None) -
     )
 
 
-def _errors_of(used: DataFrame, models: list) -> DataFrame:
-    """n, mae and rmse of each model, from one pass over the bars."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, row in enumerate(models):
-        err = predicted_close(LinearModel.from_row(row)) - F.col("close")
-        aggs += [F.avg(F.abs(err)).alias(f"mae_{i}"), F.sqrt(F.avg(err * err)).alias(f"rmse_{i}")]
-    each = [
-        F.struct(
-            F.lit(int(row["model_id"])).cast("bigint").alias("model_id"),
-            F.col(f"mae_{i}").alias("mae"),
-            F.col(f"rmse_{i}").alias("rmse"),
-        )
-        for i, row in enumerate(models)
-    ]
-    return used.agg(*aggs).select("n", F.inline(F.array(*each)))
-
+def compare_models(scored: DataFrame, models: DataFrame) -> DataFrame:
+    """Score every registry model on the same bars in one pass and compare their errors.
 
-def compare_models(scored: DataFrame, models: DataFrame, models_per_pass: int = MODELS_PER_PASS) -> DataFrame:
-    """Score every registry model on the same bars and compare their errors.
-
-    Each model becomes a pair of aggregate expressions over a scan of the bars,
-    instead of a join that would copy every bar once per model.  A registry with
-    more than ``models_per_pass`` models takes several scans.
+    The registry is a constant of the plan: each bar meets its models inside the
+    task that reads it, and only one sum per task and model is shuffled.
     """
     registry = models.select("model_id", "name", "version", "status", *MODEL_COLUMNS)
     rows = registry.collect()  # one row of a few numbers per model
-    used = scored.filter(all_finite(FEATURE_COLUMNS + ["close"]))
     named = registry.select("model_id", "name", "version", "status")
     if not rows:
         return named.selectExpr("*", "0L AS n", "CAST(NULL AS double) AS mae", "CAST(NULL AS double) AS rmse")
-    passes = [_errors_of(used, rows[k : k + models_per_pass]) for k in range(0, len(rows), models_per_pass)]
-    errors = reduce(DataFrame.union, passes)
+    fields = [("_id", "model_id", "bigint"), *((f"_{c}", c, "double") for c in MODEL_COLUMNS)]
+    each = [F.struct(*[F.lit(row[c]).cast(kind).alias(name) for name, c, kind in fields]) for row in rows]
+    used = scored.filter(all_finite(FEATURE_COLUMNS + ["close"])).select(*FEATURE_COLUMNS, "close")
+    met = used.select("*", F.inline(F.array(*each)))
+    err = predicted_close(LinearModel(*[F.col(f"_{c}") for c in MODEL_COLUMNS])) - F.col("close")
+    errors = met.groupBy(F.col("_id").alias("model_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse")
+    )
     return named.join(errors, "model_id", "left").select(
         *named.columns, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mae", "rmse"
     )

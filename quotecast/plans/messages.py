@@ -15,7 +15,7 @@ from quotecast.operators import messages as msg
 from quotecast.operators import external, positions, quality, scoring, versions
 from quotecast.scorers import LinearFrameModel
 from quotecast.plans.sql_parts import PARSED_RECORDS_CTE, TEST_MODEL_PREDICTION
-from quotecast.session import new_work_dir, work_root
+from quotecast.session import new_work_dir
 from quotecast.sources import csv_files
 from quotecast.sources.tables import read_table
 
@@ -97,24 +97,17 @@ def score_saved_model(
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split records into typed bars and a quarantine with reasons.
 
-    Valid records are written as typed bars to ``<out>/bars`` and the others,
-    unchanged, with their reason to ``<out>/quarantine``; the result lists
-    every record's id and reason (null when valid).
+    All records are written once, with their bar and reason: the valid ones to
+    ``<out>/outcome=bars``, the others to ``<out>/outcome=quarantine``.  The result
+    lists every record's id and reason (null when valid).
     """
-    work_root(spark)
     out = out_dir or new_work_dir(spark, "quarantine")
     reasons = msg.quarantine_reason(
         _messages(spark, data_dir), _tickers(spark, data_dir), keep=list(msg.MESSAGE_SCHEMA.fieldNames())
     )
-    # Materialise once so both outputs come from the same parse.
-    staged = reasons.checkpoint(eager=True)
-    staged.filter(F.col("reason").isNull()).select(*msg.RECORD_ID, *msg.BAR_COLUMNS).write.parquet(f"{out}/bars")
-    staged.filter(F.col("reason").isNotNull()).select(*msg.MESSAGE_SCHEMA.fieldNames(), "reason").write.parquet(
-        f"{out}/quarantine"
-    )
-    bars = spark.read.parquet(f"{out}/bars").select(*msg.RECORD_ID, F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(f"{out}/quarantine").select(*msg.RECORD_ID, "reason")
-    return bars.unionByName(bad)
+    outcome = F.when(F.col("reason").isNull(), "bars").otherwise("quarantine")
+    reasons.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out)
+    return spark.read.schema(reasons.schema).parquet(out).select(*msg.RECORD_ID, "reason")
 
 
 def message_quality_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

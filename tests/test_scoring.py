@@ -258,3 +258,11 @@ def test_fitted_model_is_loadable_by_the_scoring_job(spark, small_dir, scratch):
     row = scored.filter(F.col("predicted_close").isNotNull()).first()
     x = fit.intercept + fit.w_open * row.open + fit.w_high * row.high + fit.w_low * row.low + fit.w_volume * row.volume
     assert row.model_id == 5 and row.predicted_close == float(np.rint(x * 100) / 100)
+
+
+def test_comparison_has_no_limit_of_models(spark):
+    columns = "model_id long, name string, version int, status string, intercept double, w_open double, w_high double, w_low double, w_volume double"
+    registry = spark.createDataFrame([(k, "m", 1, "active", float(k), 0.0, 0.0, 0.0, 0.0) for k in range(501)], columns)
+    bars = spark.createDataFrame([(1.0, 1.0, 1.0, 10.0, 1.0)], "open double, high double, low double, close double, volume double")
+    errors = {r.model_id: r.mae for r in scoring.compare_models(bars, registry).collect()}
+    assert errors == {k: abs(k - 10.0) for k in range(501)}
