@@ -14,6 +14,7 @@ none before it explained.
 
 from __future__ import annotations
 
+import math
 import re
 import string
 import zlib
@@ -83,13 +84,13 @@ class WordOdds(dict):
 
     def __init__(self, weights: np.ndarray, most: int = 500_000):
         super().__init__()
-        self._weights, self._most = weights, most
+        self._weights, self._most = weights.tolist(), most  # plain numbers add up faster for a few features
 
     def __missing__(self, word: str) -> float:
         if len(self) >= self._most:
             self.clear()
-        total = float(self._weights[word_features(bare_word(word))].sum())
-        odds = self[word] = float(np.exp(np.clip(total, -60, 60)))
+        total = sum(map(self._weights.__getitem__, word_features(bare_word(word))))
+        odds = self[word] = math.exp(min(max(total, -60.0), 60.0))
         return odds
 
 
