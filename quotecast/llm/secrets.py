@@ -95,19 +95,19 @@ def scan_documents(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...] =
         known = known.withColumn("known", F.lit(True))
     else:
         known = spark.createDataFrame([], "blob binary, known boolean")
-    blobs = versions.groupBy("blob").agg(F.min("doc_id").alias("first_id"))
-    first = scratch.write(blobs.join(known, "blob", "left").where("known IS NULL").select("blob", "first_id"), "unseen")
-    # Of each unseen content the document with the smallest doc_id is read; the others are left out.
-    skipped = versions.join(
-        first.withColumnRenamed("blob", "new"),
-        (F.col("blob") == F.col("new")) & F.col("doc_id").eqNullSafe(F.col("first_id")),
-        "left_anti",
-    )
-    skipped = scratch.write(skipped.select("doc_id").distinct(), "skipped").withColumnRenamed("doc_id", "skip")
-    unseen = texts.join(skipped, F.col("doc_id").eqNullSafe(F.col("skip")), "left_anti").select("blob", "text")
+    # Of each unseen content the rows with the smallest doc_id are read. A doc_id may have other
+    # contents besides, known or not, so a short key of both tells which rows to leave out.
+    # Keys that have a row to read are never left out: equal keys only cause needless reading.
+    blobs = versions.groupBy("blob").agg(F.min("doc_id").alias("doc_id"))
+    key = F.xxhash64("doc_id", "blob").alias("key")
+    first = scratch.write(blobs.join(known, "blob", "left").where("known IS NULL").select("blob", key), "unseen")
+    keys = versions.select(key).distinct()
+    skipped = scratch.write(keys.join(first, "key", "left_anti"), "skipped")
+    unseen = texts.withColumn("key", key).join(skipped, "key", "left_anti").select("blob", "text")
     scanned = unseen.mapInArrow(partial(_scan_batches, rules=rules), f"blob binary, spans {SPANS}")
-    # Rows that repeat a doc_id and its text were read more than once.
-    scanned.dropDuplicates(["blob"]).withColumn("rules", F.lit(version)).write.mode("append").parquet(ledger_path)
+    # Rows that repeat a doc_id and its text were read more than once, and equal keys may bring known contents.
+    scanned = scanned.join(first, "blob", "left_semi").dropDuplicates(["blob"])
+    scanned.withColumn("rules", F.lit(version)).write.mode("append").parquet(ledger_path)
 
     ledger = spark.read.schema(LEDGER).parquet(ledger_path).where(F.col("rules") == version)
     found = ledger.where(F.size("spans") > 0).select("blob", "spans")
