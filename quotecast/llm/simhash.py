@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -180,43 +181,66 @@ def near_links(scratch: Scratch, prints: DataFrame, max_bits: int = 2, subtree_r
     return sorted_rows.mapInArrow(partial(_link_subtrees, max_bits=max_bits, rows_at_once=1 << 16), "a long, b long")
 
 
-def near_duplicate_texts(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Return (doc_id, fingerprint, component_id), one row per row of ``docs``.
+def _grouped_texts(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Return (doc_id, bits, component_id, first_bits), one row per row of ``docs``.
 
-    ``component_id`` is the smallest doc_id that can be reached over links between
-    fingerprints at most ``max_bits`` bits apart, the row's own included.  Null,
-    empty and blank texts have fingerprint zero and link like any other.  Rows
-    that repeat a doc_id each get a row; a null doc_id gets the component of its
-    fingerprint but never names one, so it is null where no doc_id is known.
+    ``first_bits`` is a fingerprint of the group that ``component_id`` has.
     """
     scratch = Scratch(docs.sparkSession, "simhash")
     prints = scratch.write(fingerprints(docs, shingle_words), "fingerprints")
     # Equal fingerprints are one node of the graph, so large groups of copies cost nothing more.
+    # Nodes are named by their bits, as texts of one doc_id may belong to several groups.
     nodes = scratch.write(prints.groupBy("bits").agg(F.min("doc_id").alias("id")), "nodes")
     known = nodes.where("id IS NOT NULL")
-    parts = connected_components(scratch, near_links(scratch, known, max_bits))
-    named = known.join(parts, F.col("id") == F.col("node"), "left").select(
-        "bits", F.coalesce("component", "id").alias("component_id")
+    links = near_links(scratch, known.select(F.col("bits").alias("id"), "bits"), max_bits)
+    parts = connected_components(scratch, links)
+    named = known.join(parts, F.col("bits") == F.col("node"), "left")
+    named = scratch.write(named.select("bits", "id", F.coalesce("component", "bits").alias("group")), "named")
+    firsts = named.groupBy("group").agg(F.min(F.struct("id", "bits")).alias("first"))
+    firsts = named.join(firsts, "group").select(
+        "bits", F.col("first.id").alias("component_id"), F.col("first.bits").alias("first_bits")
     )
-    named = scratch.write(named, "named")
+    return prints.join(scratch.write(firsts, "firsts"), "bits", "left")
+
+
+def near_duplicate_texts(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """Return (doc_id, fingerprint, component_id), one row per row of ``docs``.
+
+    ``component_id`` is the smallest doc_id that can be reached over links between
+    fingerprints at most ``max_bits`` bits apart, the row's own included.  Null,
+    empty and blank texts have fingerprint zero and link like any other.  Rows
+    that repeat a doc_id each get a row, and are linked by their texts only; a null
+    doc_id gets the component of its fingerprint but never names one, so it is null
+    where no doc_id is known.
+    """
     hexed = F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint")
-    return prints.join(named, "bits", "left").select("doc_id", hexed, "component_id")
+    return _grouped_texts(docs, shingle_words, max_bits).select("doc_id", hexed, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep one row of each group of near-duplicate texts: that of its smallest doc_id.
+    """Keep one row of each group of near-duplicate texts: one of its smallest doc_id.
 
-    All columns stay.  Rows that repeat a kept doc_id are reduced to one; rows
-    without a doc_id stay, as nothing tells them apart.
+    All columns stay.  A doc_id with different texts keeps one row for each group
+    that it is the smallest of; rows without a doc_id stay, as nothing tells them
+    apart.
     """
-    found = near_duplicate_texts(docs, shingle_words, max_bits).where("doc_id IS NOT NULL")
+    found = _grouped_texts(docs, shingle_words, max_bits).where("doc_id IS NOT NULL")
+    found = found.withColumn("first", F.expr("doc_id = component_id AND bits = first_bits"))
     scratch = Scratch(docs.sparkSession, "simhash-drop")
-    counted = found.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+    counted = found.groupBy("doc_id").agg(F.max("first").alias("first"), F.count("*").alias("rows"))
     rows = scratch.write(counted, "rows")
-    dropped = rows.where("component_id <> doc_id").select("doc_id")
-    repeated = rows.where("component_id = doc_id AND rows > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
+    kept = docs.join(rows.where("NOT first").select("doc_id"), "doc_id", "left_anti")
+    repeated = rows.where("first AND rows > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
+
+    @F.pandas_udf("long")
+    def text_bits(texts: pd.Series) -> pd.Series:
+        return pd.Series([_signed(fingerprint_text(text or b"", shingle_words)) for text in texts], dtype="int64")
+
+    # Only rows that share their doc_id need their fingerprints to be told apart.
     single = kept.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    shared = kept.join(repeated, "doc_id", "left_semi").withColumn("_bits", text_bits(F.col("text").cast("binary")))
+    firsts = scratch.write(found.where("first").select("doc_id", F.col("bits").alias("_bits")).distinct(), "firsts")
+    shared = shared.join(firsts, ["doc_id", "_bits"], "left_semi").dropDuplicates(["doc_id", "_bits"])
+    return single.unionByName(shared.drop("_bits"))
