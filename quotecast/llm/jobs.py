@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quotecast.llm import (
     bpe,
     embedding_dedup,
+    infilling,
     mixing,
+    piece_bpe,
     quality,
+    resampling,
     secrets,
     simhash,
     token_counts,
@@ -81,3 +84,20 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity and locate the offending words."""
     return toxicity.held_out_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every text with a SentencePiece model, begin and end included, and decode the ids again."""
+    return piece_bpe.round_trip_digests(read_table(spark, data_dir, "documents"), bpe.tokenizer_file("piece_bpe_32k.model"))
+
+
+def resample_to_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words resemble those of the benchmark texts."""
+    documents, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(documents, target, percent=10, seed=2024)
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every text into a fill-in-the-middle example, cut between lines, and restore it."""
+    examples = infilling.fill_in_middle(read_table(spark, data_dir, "documents"), seed=7)
+    return infilling.example_digests(infilling.restore(examples))
