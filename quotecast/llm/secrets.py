@@ -77,6 +77,17 @@ def _scan_batches(batches: Iterator[pa.RecordBatch], rules: tuple[Rule, ...]) ->
         yield pa.RecordBatch.from_arrays([batch["blob"], pa.array(found, kind)], ["blob", "spans"])
 
 
+def rows_to_read(texts: DataFrame, unseen: DataFrame, skipped: DataFrame) -> DataFrame:
+    """The texts whose key is in ``unseen``, which are those whose key is not in ``skipped``.
+
+    Only the shorter list is joined, so neither a first scan nor one of a mostly
+    known corpus has to move the texts.
+    """
+    if unseen.count() < skipped.count():
+        return texts.join(unseen, "key", "left_semi")
+    return texts.join(skipped, "key", "left_anti")
+
+
 def scan_documents(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Return (doc_id, blob, spans), one row per document, and bring the ledger up to date.
 
@@ -103,7 +114,7 @@ def scan_documents(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...] =
     first = scratch.write(blobs.join(known, "blob", "left").where("known IS NULL").select("blob", key), "unseen")
     keys = versions.select(key).distinct()
     skipped = scratch.write(keys.join(first, "key", "left_anti"), "skipped")
-    unseen = texts.withColumn("key", key).join(skipped, "key", "left_anti").select("blob", "text")
+    unseen = rows_to_read(texts.withColumn("key", key), first.select("key"), skipped).select("blob", "text")
     scanned = unseen.mapInArrow(partial(_scan_batches, rules=rules), f"blob binary, spans {SPANS}")
     # Rows that repeat a doc_id and its text were read more than once, and equal keys may bring known contents.
     scanned = scanned.join(first, "blob", "left_semi").dropDuplicates(["blob"])

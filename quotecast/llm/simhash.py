@@ -191,12 +191,11 @@ def _grouped_texts(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFr
     # Equal fingerprints are one node of the graph, so large groups of copies cost nothing more.
     # Nodes are named by their bits, as texts of one doc_id may belong to several groups.
     nodes = scratch.write(prints.groupBy("bits").agg(F.min("doc_id").alias("id")), "nodes")
-    known = nodes.where("id IS NOT NULL")
-    links = near_links(scratch, known.select(F.col("bits").alias("id"), "bits"), max_bits)
+    links = near_links(scratch, nodes.select(F.col("bits").alias("id"), "bits"), max_bits)
     parts = connected_components(scratch, links)
-    named = known.join(parts, F.col("bits") == F.col("node"), "left")
+    named = nodes.join(parts, F.col("bits") == F.col("node"), "left")
     named = scratch.write(named.select("bits", "id", F.coalesce("component", "bits").alias("group")), "named")
-    firsts = named.groupBy("group").agg(F.min(F.struct("id", "bits")).alias("first"))
+    firsts = named.groupBy("group").agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "bits"))).alias("first"))
     firsts = named.join(firsts, "group").select(
         "bits", F.col("first.id").alias("component_id"), F.col("first.bits").alias("first_bits")
     )
@@ -209,8 +208,8 @@ def near_duplicate_texts(docs: DataFrame, shingle_words: int = 3, max_bits: int
     ``component_id`` is the smallest doc_id that can be reached over links between
     fingerprints at most ``max_bits`` bits apart, the row's own included.  Null,
     empty and blank texts have fingerprint zero and link like any other.  Rows
-    that repeat a doc_id each get a row, and are linked by their texts only; a null
-    doc_id gets the component of its fingerprint but never names one, so it is null
+    that repeat a doc_id each get a row, and are linked by their texts only.  Rows
+    without a doc_id link like any other but never name a component, so it is null
     where no doc_id is known.
     """
     hexed = F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint")
@@ -229,8 +228,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     scratch = Scratch(docs.sparkSession, "simhash-drop")
     counted = found.groupBy("doc_id").agg(F.max("first").alias("first"), F.count("*").alias("rows"))
     rows = scratch.write(counted, "rows")
-    kept = docs.join(rows.where("NOT first").select("doc_id"), "doc_id", "left_anti")
-    repeated = rows.where("first AND rows > 1").select("doc_id")
+    # A table of their own shows how few ids go, so that the texts can stay where they are.
+    dropped = scratch.write(rows.where("NOT first").select("doc_id"), "dropped")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = scratch.write(rows.where("first AND rows > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():
         return kept
 
@@ -239,8 +240,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
         return pd.Series([_signed(fingerprint_text(text or b"", shingle_words)) for text in texts], dtype="int64")
 
     # Only rows that share their doc_id need their fingerprints to be told apart.
-    single = kept.join(repeated, "doc_id", "left_anti")
-    shared = kept.join(repeated, "doc_id", "left_semi").withColumn("_bits", text_bits(F.col("text").cast("binary")))
-    firsts = scratch.write(found.where("first").select("doc_id", F.col("bits").alias("_bits")).distinct(), "firsts")
-    shared = shared.join(firsts, ["doc_id", "_bits"], "left_semi").dropDuplicates(["doc_id", "_bits"])
-    return single.unionByName(shared.drop("_bits"))
+    single = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    shared = kept.join(repeated, "doc_id", "left_semi")
+    shared = shared.select(F.struct("*").alias("row"), "doc_id", text_bits(F.col("text").cast("binary")).alias("bits"))
+    firsts = scratch.write(found.where("first").select("doc_id", "bits").distinct(), "firsts")
+    shared = shared.join(firsts, ["doc_id", "bits"], "left_semi").dropDuplicates(["doc_id", "bits"])
+    return single.unionByName(shared.select("row.*"))
