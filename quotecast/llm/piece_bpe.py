@@ -54,9 +54,11 @@ class PieceEncoder:
         letters = "".join(map(re.escape, {letter for piece in self.ids for letter in piece} - {SPACE}))
         self._words = re.compile(f"{SPACE}*[{letters}]+|{SPACE}+|[^{SPACE}{letters}]")
         # The longest piece that starts at a place is the longest that ends there, read backwards.
-        self._backwards = ahocorasick.Automaton()
+        self._forwards, self._backwards = ahocorasick.Automaton(), ahocorasick.Automaton()
         for piece in self.ids:
+            self._forwards.add_word(piece, piece)
             self._backwards.add_word(piece[::-1], piece)
+        self._forwards.make_automaton()
         self._backwards.make_automaton()
         self._fits = lru_cache(1 << 18)(self._merge_apart)
         self._shorter = lru_cache(None)(self._next_shorter)
@@ -82,6 +84,9 @@ class PieceEncoder:
 
     def pieces(self, word: str) -> list[str]:
         """The pieces of a word whose characters all have one."""
+        straight = [piece for _, piece in self._forwards.iter_long(word)]
+        if all(map(self._fits, ["", *straight], straight)):
+            return straight
         # The automaton names the longest piece first; read backwards, it is the one that stays.
         longest = dict(reversed([*self._backwards.iter(word[::-1])]))
         failed = bytearray(len(word) // 8 + 1)  # one bit for each place
