@@ -17,6 +17,7 @@ from quotecast.scorers import LinearFrameModel
 from quotecast.plans.sql_parts import PARSED_RECORDS_CTE, TEST_MODEL_PREDICTION
 from quotecast.session import new_work_dir
 from quotecast.sources import csv_files
+from quotecast.sources import registry
 from quotecast.sources.tables import read_table
 
 
@@ -85,11 +86,15 @@ def score_saved_model(
 ) -> DataFrame:
     """Every parsed bar scored with a saved model.
 
-    The model comes from the ``models`` table, or from a registry folder that
-    ``fit_close_model`` saved to when ``registry_dir`` is given.
+    The model comes from the ``models`` table, or from the registry folder when
+    ``registry_dir`` is given.  Without a ``model_id`` the folder's promoted model
+    scores, and without a promoted one the active model that was trained last.
     """
-    registry = spark.read.parquet(registry_dir) if registry_dir else read_table(spark, data_dir, "models")
-    return scoring.score_with_registry(_bars(spark, data_dir), registry, model_id)
+    if not registry_dir:
+        return scoring.score_with_registry(_bars(spark, data_dir), read_table(spark, data_dir, "models"), model_id)
+    model = registry.load_model(spark, registry_dir, model_id)
+    scored = scoring.predict_close(_bars(spark, data_dir), model)
+    return scored.withColumn("model_id", F.lit(model.model_id).cast("long"))
 
 
 # -- quality ------------------------------------------------------------------

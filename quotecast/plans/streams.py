@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotecast.functions.model import TEST_MODEL
 from quotecast.operators import messages as msg
 from quotecast.operators import payloads as pl
-from quotecast.operators.scoring import SCORED_BAR_COLUMNS
+from quotecast.operators.scoring import SCORED_BAR_COLUMNS, select_registry_model
 from quotecast.plans import ingest as ingest_sql
 from quotecast.plans import messages as msg_sql
 from quotecast.plans.sql_parts import PARSED_RECORDS_CTE, TEST_MODEL_PREDICTION
@@ -224,6 +224,7 @@ def score_topic(
     transport: str = "files",
     options: dict[str, str] | None = None,
     trigger: sc.Trigger = sc.AVAILABLE_NOW,
+    model: sc.Scorer = TEST_MODEL,
 ) -> None:
     """Score the topic's new records into ``out_dir``, and remember them in ``checkpoint_dir``.
 
@@ -231,10 +232,17 @@ def score_topic(
     record is lost or scored twice.  By default it ends when it has caught up;
     with another trigger it runs until it is stopped.  ``options`` are the
     connector's.  A stream that fails raises.
+
+    ``model`` is a linear model, such as one of a registry, or a function that takes
+    parsed bars and adds ``predicted_close``.  Each row keeps the ``model_id`` of the
+    model that scored it, null for one without an id, and later calls may use another.
     """
     messages = topic.read_message_stream(spark, broker, topic_name, transport, options=options)
-    scored = sc.scored_stream(messages, tickers, TEST_MODEL)
-    sc.run_available_now(sc.start_scoring(scored, out_dir, checkpoint_dir, "score_topic", trigger=trigger))
+    scored = sc.scored_stream(messages, tickers, model).withColumn(
+        "model_id", F.lit(getattr(model, "model_id", None)).cast("long")
+    )
+    query = sc.start_scoring(scored, out_dir, checkpoint_dir, "score_topic", trigger=trigger, more_columns=["model_id"])
+    sc.run_available_now(query)
 
 
 def run_quote_scorer(
@@ -258,6 +266,27 @@ def run_quote_scorer(
     return sc.read_scored_batches(spark, out).select(*SCORED_BAR_COLUMNS, run.alias("run"))
 
 
+def switch_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic with the oldest active model, then go on with the newest one.
+
+    The first call finds the records published before 2024-02-19, the second all; rows
+    of the first keep its predictions.
+    """
+    base = new_work_dir(spark, "switch-model")
+    broker, out, checkpoint = f"{base}/topics", f"{base}/out", f"{base}/checkpoint"
+    messages, tickers = read_table(spark, data_dir, "quote_messages"), _tickers(spark, data_dir)
+    models = read_table(spark, data_dir, "models")
+    oldest = models.where("status = 'active'").orderBy("trained_at", "model_id").first()
+    if oldest is None:
+        raise ValueError("the model registry holds no active model")
+    first = F.col("timestamp") < F.lit("2024-02-19T00:00:00Z").cast("timestamp")
+    for arrived, model_id in ((messages.filter(first), oldest["model_id"]), (messages.filter(~first), None)):
+        model = select_registry_model(models, model_id)
+        topic.publish(arrived, broker, QUOTE_TOPIC)
+        score_topic(spark, tickers, broker, QUOTE_TOPIC, out, checkpoint, model=model)
+    return sc.read_scored_batches(spark, out, ["model_id"]).select(*SCORED_BAR_COLUMNS, "model_id")
+
+
 # -- stateful monitors --------------------------------------------------------------
 
 LATEST_BAR_SCHEMA = T.StructType(
@@ -333,6 +362,23 @@ SELECT symbol, bar_ts, "open", high, low, "close", volume, {TEST_MODEL_PREDICTIO
 FROM checked
 """
 
+_LINEAR_PREDICTION = """
+CASE WHEN isfinite("open") AND isfinite(high) AND isfinite(low) AND isfinite(volume)
+     THEN round_even((intercept + w_open * "open" + w_high * high + w_low * low + w_volume * volume) * 100, 0) / 100
+END
+"""
+
+SWITCH_SCORING_MODEL_SQL = "WITH " + PARSED_RECORDS_CTE + f""",
+active AS (
+    SELECT *, row_number() OVER (ORDER BY trained_at, model_id) AS from_first,
+           row_number() OVER (ORDER BY trained_at DESC, model_id DESC) AS from_last
+    FROM models WHERE status = 'active'
+)
+SELECT symbol, bar_ts, "open", high, low, "close", volume, {_LINEAR_PREDICTION} AS predicted_close, model_id
+FROM checked JOIN active
+  ON CASE WHEN "timestamp" < TIMESTAMPTZ '2024-02-19 00:00:00+00' THEN from_first = 1 ELSE from_last = 1 END
+"""
+
 STREAM_LATEST_BAR_PER_SYMBOL_SQL = "WITH " + PARSED_RECORDS_CTE + """
 SELECT symbol,
        arg_max(bar_ts, k) AS bar_ts, arg_max("open", k) AS "open", arg_max(high, k) AS high,

@@ -61,27 +61,28 @@ def local_session(
     return spark
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that a path names, and the path as its own type."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has just written itself."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    fs, hadoop_path = file_system(spark, path)
+    fs.delete(hadoop_path, True)
 
 
 def ship_code_by_value() -> None:

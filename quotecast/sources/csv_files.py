@@ -8,6 +8,8 @@ extra pass that schema inference would cost.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,23 +44,30 @@ _TEXT_AS_IS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A line break would end the row, so it is written as its percent code, and so is
-# a percent sign before what looks like such a code.
+# A line break would end the row, so such a symbol is written in percent codes behind
+# a mark.  Symbols without the mark, which is all that other programs write, stay as
+# they are.
 _CODES = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+_CODED = "%coded:"
 
 
-def to_csv_layout(scored: DataFrame) -> DataFrame:
+def to_csv_layout(scored: DataFrame, more_columns: Sequence[str] = ()) -> DataFrame:
     symbol = F.col("symbol")
     coded = symbol
     for plain, code in _CODES:
         coded = F.replace(coded, F.lit(plain), F.lit(code))
-    columns = {"symbol": F.when(symbol.rlike(r"[\n\r]|%(25|0A|0D)"), coded).otherwise(symbol)}
-    return scored.select(*[columns.get(name, F.col(name)).alias(header) for name, header in CSV_COLUMNS])
+    needed = symbol.rlike(r"[\n\r]") | symbol.startswith(_CODED)
+    columns = {"symbol": F.when(needed, F.concat(F.lit(_CODED), coded)).otherwise(symbol)}
+    usual = [columns.get(name, F.col(name)).alias(header) for name, header in CSV_COLUMNS]
+    return scored.select(*usual, *more_columns)
+
 
+def write_scored_csv(scored: DataFrame, path: str, mode: str = "overwrite", more_columns: Sequence[str] = ()) -> None:
+    """Write scored bars as CSV with a header; ``overwrite`` replaces the folder.
 
-def write_scored_csv(scored: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write scored bars as CSV with a header; ``overwrite`` replaces the folder."""
-    to_csv_layout(scored).write.mode(mode).options(**_TEXT_AS_IS).csv(path)
+    ``more_columns`` are written behind the usual ones, under their own names.
+    """
+    to_csv_layout(scored, more_columns).write.mode(mode).options(**_TEXT_AS_IS).csv(path)
 
 
 def read_scored_csv(spark: SparkSession, path: str, keep: list[str] | None = None) -> DataFrame:
@@ -83,8 +92,10 @@ def read_scored_csv(spark: SparkSession, path: str, keep: list[str] | None = Non
     )
     if "Symbol" not in df.columns:
         df = df.withColumn("Symbol", F.lit(None).cast("string"))
-    symbol = F.col("Symbol")
+    written = F.col("Symbol")
+    symbol = F.substring(written, len(_CODED) + 1, (1 << 31) - 1)
     for plain, code in reversed(_CODES):
         symbol = F.replace(symbol, F.lit(code), F.lit(plain))
+    symbol = F.when(written.startswith(_CODED), symbol).otherwise(written)
     named = [F.col(f"`{header}`").alias(name) for name, header in CSV_COLUMNS]
     return df.withColumn("Symbol", symbol).select(*named, *(keep or []))

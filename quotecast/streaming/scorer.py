@@ -10,6 +10,7 @@ live in a checkpoint folder of the query's own.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,18 +43,23 @@ EVERY_5_SECONDS = Trigger("5 seconds")
 AVAILABLE_NOW = Trigger(None, True)
 
 
-def scored_stream(messages: DataFrame, tickers: DataFrame, model: LinearModel = TEST_MODEL) -> DataFrame:
+# A linear model, or a function that adds ``predicted_close`` to parsed bars.
+Scorer = LinearModel | Callable[[DataFrame], DataFrame]
+
+
+def scored_stream(messages: DataFrame, tickers: DataFrame, model: Scorer = TEST_MODEL) -> DataFrame:
     """Parsed and scored bars of a (streaming) record DataFrame."""
-    return predict_close(parse_bars(messages, tickers), model)
+    bars = parse_bars(messages, tickers)
+    return predict_close(bars, model) if isinstance(model, LinearModel) else model(bars)
 
 
-def csv_batch_sink(out_dir: str, keep: str = "all"):
+def csv_batch_sink(out_dir: str, keep: str = "all", more_columns: Sequence[str] = ()):
     """A ``foreachBatch`` function writing each non-empty batch as scored CSV.
 
     ``keep="all"`` writes ``<out_dir>/batch_id=N`` (replaced on replay) so the
     folder holds every batch; ``keep="latest"`` overwrites ``out_dir`` itself,
     leaving only the last batch (the legacy single-folder layout).  An empty batch
-    writes nothing and removes nothing.
+    writes nothing and removes nothing.  ``more_columns`` follow the usual ones.
     """
     if keep not in KEEP_MODES:
         raise ValueError(f"keep must be one of {KEEP_MODES}")
@@ -61,11 +67,11 @@ def csv_batch_sink(out_dir: str, keep: str = "all"):
     def write(batch: DataFrame, batch_id: int) -> None:
         if keep == "latest":
             if not batch.isEmpty():  # reads up to the first row
-                csv_files.write_scored_csv(batch, out_dir, mode="overwrite")
+                csv_files.write_scored_csv(batch, out_dir, "overwrite", more_columns)
             return
         # Whether a batch is empty shows once it is written, so it is read once and never held in memory.
         target = f"{out_dir}/batch_id={batch_id}"
-        csv_files.write_scored_csv(batch, target, mode="overwrite")
+        csv_files.write_scored_csv(batch, target, "overwrite", more_columns)
         written = batch.sparkSession.read.option("header", True).csv(target)
         if written.isEmpty():
             remove_folder(batch.sparkSession, target)
@@ -80,11 +86,12 @@ def start_scoring(
     query_name: str = "score_bars",
     trigger: Trigger = EVERY_5_SECONDS,
     keep: str = "all",
+    more_columns: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start the named scoring query writing CSV batches to ``out_dir``."""
     return (
         scored.writeStream.queryName(query_name)
-        .foreachBatch(csv_batch_sink(out_dir, keep))
+        .foreachBatch(csv_batch_sink(out_dir, keep, more_columns))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger.kwargs())
         .start()
@@ -135,8 +142,13 @@ def read_scored_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return csv_files.read_scored_csv(spark, out_dir)
 
 
-def read_scored_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The scored rows of all batch folders, with the number of their micro-batch."""
+def read_scored_batches(spark: SparkSession, out_dir: str, more_columns: Sequence[str] = ()) -> DataFrame:
+    """The scored rows of all batch folders, with the number of their micro-batch.
+
+    ``more_columns`` are whole numbers that the sink was told to write as well.
+    """
     if not path_exists(spark, out_dir):
-        return read_scored_output(spark, out_dir).withColumn("batch_id", F.lit(0).cast("long"))
-    return csv_files.read_scored_csv(spark, out_dir, keep=["batch_id"])
+        nothing = {name: F.lit(None).cast("long") for name in ("batch_id", *more_columns)}
+        return read_scored_output(spark, out_dir).withColumns(nothing)
+    rows = csv_files.read_scored_csv(spark, out_dir, keep=["batch_id", *more_columns])
+    return rows.withColumns({name: F.col(name).cast("long") for name in more_columns}) if more_columns else rows
