@@ -37,18 +37,30 @@ def utf8_text(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
-def json_object(text: Column, schema: T.DataType) -> Column:
+_END = "end of text"
+
+
+def json_object(text: Column, schema: T.StructType | T.MapType) -> Column:
     """Parse text that is exactly one JSON object; anything else gives null.
 
-    ``from_json`` stops behind the first object and ignores the rest of the
-    text.  Parsed as the only element of an array, the text has to end there.
-    The result of the parse is named by the lambda, so it is computed once.
+    ``from_json`` stops behind the first value and ignores the rest of the text.  So
+    the text is parsed as the first of two elements of an array, and the second one
+    holds a hash of the text: it is only found there if the text is one whole value.
+    A struct has that hash's member as well, always null.  The result of the parse is
+    named by the lambda, so it is computed once.
     """
     blank = F.lit(" \t\r\n")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    only = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    mark = F.xxhash64(text).cast("string")
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(marked, T.ArrayType(schema), {"allowSingleQuotes": "false"})
+
+    def first_if_whole(found: Column) -> Column:
+        return F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[_END] == mark), F.get(found, F.lit(0)))
+
     whole = F.ltrim(text, blank).startswith("{") & F.rtrim(text, blank).endswith("}")
-    return F.when(whole, F.get(only, F.lit(0)))
+    return F.when(whole, F.get(F.transform(F.array(parsed), first_if_whole), F.lit(0)))
 
 
 def bar_fields(text: Column, schema: T.StructType = MESSAGE_VALUE_SCHEMA) -> Column:

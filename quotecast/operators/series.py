@@ -14,6 +14,7 @@ from quotecast.operators.messages import with_zone
 from quotecast.operators.quality import local_day
 
 MINUTE = 60_000_000  # microseconds
+MICROS_PER_DAY = 24 * 60 * MINUTE
 # A day's bucket is the whole date, which may last up to 25 hours.
 BAR_SIZES = {"5min": 5 * MINUTE, "hour": 60 * MINUTE, "day": 48 * 60 * MINUTE}
 
@@ -29,7 +30,9 @@ def rollup_bars(final_bars: DataFrame, tickers: DataFrame) -> DataFrame:
     the extremes, the last close, the volume and the number of bars.
     """
     zoned = with_zone(final_bars, tickers)
-    midnight = F.to_utc_timestamp(local_day(F.col("bar_ts"), _zone()).cast("timestamp_ntz").cast("timestamp"), _zone())
+    # The date's midnight as if in UTC, whatever the session's zone, and then moved to the exchange's.
+    utc_midnight = F.timestamp_micros(F.unix_date(local_day(F.col("bar_ts"), _zone())) * F.lit(MICROS_PER_DAY))
+    midnight = F.to_utc_timestamp(utc_midnight, _zone())
     start = F.unix_micros(midnight)
     sizes = F.array(*[F.struct(F.lit(n).alias("bar_size"), F.lit(s).alias("micros")) for n, s in BAR_SIZES.items()])
     sized = zoned.withColumn("_start", start).withColumn("_size", F.explode(sizes))

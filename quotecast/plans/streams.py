@@ -19,9 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotecast.functions.model import TEST_MODEL
 from quotecast.operators import messages as msg
-from quotecast.operators import payloads as pl
 from quotecast.operators.scoring import SCORED_BAR_COLUMNS, select_registry_model
-from quotecast.plans import ingest as ingest_sql
+from quotecast.plans import ingest
 from quotecast.plans import messages as msg_sql
 from quotecast.plans.sql_parts import PARSED_RECORDS_CTE, TEST_MODEL_PREDICTION
 from quotecast.session import new_work_dir
@@ -204,9 +203,7 @@ def end_to_end_quote_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved payloads to the topic, then the topic as a stream to scored CSV."""
     base = new_work_dir(spark, "end-to-end")
     broker = f"{base}/topics"
-    payloads = read_table(spark, data_dir, "quote_payloads")
-    topic.publish(pl.encode_messages(pl.explode_time_series(payloads, strict=False)), broker, QUOTE_TOPIC)
-    pl.unusable_payloads(payloads).write.parquet(f"{base}/quarantine")
+    ingest.ingest_payloads(spark, read_table(spark, data_dir, "quote_payloads"), broker, QUOTE_TOPIC, f"{base}/quarantine")
     stream = topic.read_message_stream(spark, broker, QUOTE_TOPIC)
     scored = sc.scored_stream(stream, _tickers(spark, data_dir), TEST_MODEL)
     query = sc.start_scoring(scored, f"{base}/out", f"{base}/checkpoint", "end_to_end_quote_scoring")
@@ -397,7 +394,7 @@ WHERE symbol IS NOT NULL AND bar_ts IS NOT NULL AND p IS NOT NULL AND isfinite("
 GROUP BY ALL
 """
 
-END_TO_END_QUOTE_SCORING_SQL = "WITH " + ingest_sql.SERIES_MEMBERS + f""",
+END_TO_END_QUOTE_SCORING_SQL = "WITH " + ingest.SERIES_MEMBERS + f""",
 bars AS (
     SELECT m.symbol,
            timezone(COALESCE(t.source_tz, 'UTC'),

@@ -84,7 +84,7 @@ def fetch_payloads(
     fetches its rows again, which the API treats as new requests.
     """
     ship_code_by_value()
-    spread = urls.repartition(max(1, int(max_parallel_requests)), "symbol")
+    spread = urls.repartition(max(1, int(max_parallel_requests)))
     return spread.mapInPandas(_fetcher(api_key, timeout_seconds, strict), PAYLOAD_SCHEMA)
 
 

@@ -99,6 +99,24 @@ def test_bad_values_keep_their_rows(spark):
     assert out[9].open is None and out[9].high == 6.0  # names are case-sensitive
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        '{"1. open":"1"}],[{"x":"2"}',
+        '{"1. open":"1"}] junk }',
+        '{"1. open":"1"},{"x":"2"}',
+        '{"1. open":"1"},{"end of text":"0"}] }',
+        '{"1. open":"1"} {}',
+    ],
+)
+def test_text_that_goes_on_behind_an_object_is_none(spark, value):
+    # Malformed values made up for the test.
+    row = msg.parse_bars(records(spark, [("2024-01-02 09:30:00", value)]), tickers(spark)).first()
+    assert row.open is None and row.symbol is None
+    status = pl.payload_status(payloads(spark, [value])).first().status
+    assert status == "not_json"
+
+
 def test_quarantine_reasons(spark):
     rows = [
         ("2024-01-02 09:30:00", None),

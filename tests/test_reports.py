@@ -128,6 +128,21 @@ def test_local_dates_ignore_the_session_zone(spark, small_dir):
     assert moved == base
 
 
+def test_larger_bars_ignore_the_session_zone(spark, small_dir):
+    from quotecast.plans import series
+
+    def starts() -> list:
+        bars = series.rollup_bars(spark, small_dir).selectExpr("symbol", "bar_size", "unix_micros(bucket_start)", "n_bars")
+        return sorted(map(tuple, bars.collect()))
+
+    base = starts()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert starts() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def rows_of_job(job, spark, data_dir):
     return sorted((r.symbol, r.gap_start.timestamp(), r.gap_end.timestamp(), r.missing_minutes)
                   for r in job(spark, data_dir).collect())
@@ -182,3 +197,19 @@ def test_report_tables_from_scored_csv(spark, small_dir, scratch):
         spark, small_dir, f"{scratch}/reports", csv_dir=f"{scratch}/scored").collect()}
     n = spark.read.parquet(f"{small_dir}/quote_messages.parquet").count()
     assert listing["predicted_series"] == n and listing["actual_vs_predicted"] == 2 * n
+
+
+def test_symbols_of_other_programs_are_read_as_written(spark, scratch):
+    from quotecast.sources import csv_files
+
+    # Symbols made up for the test; only this library writes the mark for coded ones.
+    header = ",".join(name for _, name in csv_files.CSV_COLUMNS)
+    with open(f"{scratch}/other.csv", "w") as file:
+        file.write(f"{header}\n" + "".join(f"1,1,1,1,1,2024-02-05T00:00:00.000000+00:00,1,{s}\n" for s in ("X%25", "%0A")))
+    assert sorted(r.symbol for r in csv_files.read_scored_csv(spark, f"{scratch}/other.csv").collect()) == ["%0A", "X%25"]
+    own = ["X%25", "a\nb%0A", "%coded:x", "%coded:%25", "\r", " s "]
+    rows = spark.createDataFrame([(s,) for s in own], "symbol string")
+    for name, _ in csv_files.CSV_COLUMNS[:-1]:
+        rows = rows.withColumn(name, F.lit(None).cast("timestamp" if name == "bar_ts" else "double"))
+    csv_files.write_scored_csv(rows, f"{scratch}/own")
+    assert sorted(r.symbol for r in csv_files.read_scored_csv(spark, f"{scratch}/own").collect()) == sorted(own)
