@@ -8,10 +8,14 @@ funnels rows through one process or the driver.
 from __future__ import annotations
 
 import subprocess
-from collections.abc import Iterator
+import sys
+import threading
+from collections import deque
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,34 +34,92 @@ class ScorerError(RuntimeError):
 PYTHON_PLACEHOLDER = "{python}"
 
 
+class LineProgram:
+    """A running program that answers every line it is given with one line, sooner or later.
+
+    Its answers are read while lines are written, so neither side waits for the other,
+    whether it answers at once or only when its input ends.
+    """
+
+    def __init__(self, command: list[str], timeout_seconds: float):
+        self._process = subprocess.Popen(
+            command, stdin=subprocess.PIPE, stdout=subprocess.PIPE, stderr=subprocess.PIPE, text=True
+        )
+        self._timeout = timeout_seconds
+        self._asked = self._taken = 0
+        self._answers: deque[str] = deque()
+        self._errors: deque[str] = deque(maxlen=20)
+        self._readers = [
+            threading.Thread(target=kept.extend, args=(stream,), daemon=True)
+            for kept, stream in ((self._answers, self._process.stdout), (self._errors, self._process.stderr))
+        ]
+        for reader in self._readers:
+            reader.start()
+
+    def _in_time(self, action: Callable, *arguments) -> None:
+        """Do something that waits for the program, which is ended when it takes too long."""
+        watch = threading.Timer(self._timeout, self._process.kill)
+        watch.start()
+        try:
+            action(*arguments)
+        except BrokenPipeError:
+            pass  # it has ended, which its exit code and answers will tell
+        finally:
+            watch.cancel()
+
+    def ask(self, lines: list[str]) -> None:
+        self._asked += len(lines)
+        self._in_time(self._process.stdin.write, "".join(f"{line}\n" for line in lines))
+        self._in_time(self._process.stdin.flush)
+
+    def answered(self, count: int) -> bool:
+        """Whether the next ``count`` answers are there."""
+        return len(self._answers) >= count
+
+    def take(self, count: int) -> list[str]:
+        self._taken += count
+        return [self._answers.popleft() for _ in range(count)]
+
+    def finish(self) -> None:
+        """End the input and wait for the last answers; raises unless there is one for each line."""
+        self._in_time(self._process.stdin.close)
+        for reader in self._readers:
+            self._in_time(reader.join)
+        self._in_time(self._process.wait)
+        if self._process.returncode != 0:
+            raise ScorerError(f"scorer exited with {self._process.returncode}: {''.join(self._errors)[-500:]}")
+        if self._taken + len(self._answers) != self._asked:
+            raise ScorerError(f"scorer printed {self._taken + len(self._answers)} lines for {self._asked} inputs")
+
+    def stop(self) -> None:
+        self._process.kill()
+
+
 def _run_command(command: list[str], timeout_seconds: float):
-    def score(batches):
-        import sys
-
-        import pyarrow as pa
-
-        resolved = [sys.executable if part == PYTHON_PLACEHOLDER else part for part in command]
-        for batch in batches:
-            lines = batch.column(batch.schema.get_field_index("_line")).to_pylist()
-            keep = [i for i, name in enumerate(batch.schema.names) if name != "_line"]
-            columns = [batch.column(i) for i in keep]
-            names = [batch.schema.names[i] for i in keep]
-            if not lines:
-                yield pa.RecordBatch.from_arrays(columns + [pa.array([], pa.float64())], names + ["predicted_close"])
-                continue
-            payload = "\n".join("null" if line is None else line for line in lines) + "\n"
-            done = subprocess.run(
-                resolved, input=payload, capture_output=True, text=True, timeout=timeout_seconds, check=False
-            )
-            if done.returncode != 0:
-                raise ScorerError(f"scorer exited with {done.returncode}: {done.stderr[-500:]}")
-            answers = done.stdout.split("\n")
-            if answers and answers[-1] == "":
-                answers = answers[:-1]
-            if len(answers) != len(lines):
-                raise ScorerError(f"scorer printed {len(answers)} lines for {len(lines)} inputs")
-            predicted = pa.array([_to_float(a) for a in answers], pa.float64())
-            yield pa.RecordBatch.from_arrays(columns + [predicted], names + ["predicted_close"])
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        program, waiting = None, deque()
+
+        def scored(batch: pa.RecordBatch) -> pa.RecordBatch:
+            answers = program.take(len(batch)) if len(batch) else []
+            return batch.append_column("predicted_close", pa.array(map(_to_float, answers), pa.float64()))
+
+        try:
+            for batch in batches:
+                lines = batch["_line"].to_pylist()
+                waiting.append(batch.drop_columns("_line"))
+                if lines and program is None:
+                    resolved = [sys.executable if part == PYTHON_PLACEHOLDER else part for part in command]
+                    program = LineProgram(resolved, timeout_seconds)
+                if lines:
+                    program.ask(["null" if line is None else line for line in lines])
+                while waiting and (not len(waiting[0]) or program.answered(len(waiting[0]))):
+                    yield scored(waiting.popleft())
+            if program is not None:
+                program.finish()
+            yield from map(scored, waiting)
+        finally:
+            if program is not None:
+                program.stop()
 
     return score
 
@@ -75,10 +137,12 @@ def _to_float(text: str) -> float | None:
 def score_with_command(bars: DataFrame, command: list[str], timeout_seconds: float = 600.0) -> DataFrame:
     """Feed each bar's ``[o,h,l,v]`` line to ``command`` and read one number back per line.
 
-    The command runs once per Arrow batch on the executors; an item
-    ``"{python}"`` stands for the executor's own Python interpreter.  A
-    non-zero exit or a different number of output lines than input lines
-    fails the job.  An empty or unreadable output line gives a null
+    The command runs once per partition on the executors; an item
+    ``"{python}"`` stands for the executor's own Python interpreter.  Bars leave as
+    soon as they are answered, so a program that answers only at the end of its input
+    makes the task hold its whole partition.  A non-zero exit, a different number of
+    output lines than input lines, or a program that does not react for
+    ``timeout_seconds`` fails the job.  An empty or unreadable output line gives a null
     prediction.  Arrow batches pass through unchanged, so NaN inputs stay NaN.
     """
     if not command:

@@ -143,6 +143,25 @@ def test_command_failures_raise(spark):
         external.score_with_command(bars, [sys.executable, "-c", "print(1.0); print(2.0)"]).collect()
 
 
+@pytest.mark.parametrize("flush", ["True", "False"])
+def test_one_process_scores_a_whole_partition(spark, flush):
+    bars = fixture_bars(spark).crossJoin(spark.range(5000)).drop("id").repartition(3)
+    program = f"import os, sys\nfor line in sys.stdin: print(os.getpid(), flush={flush})"
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        scored = external.score_with_command(bars, [external.PYTHON_PLACEHOLDER, "-c", program])
+        got = scored.groupBy("predicted_close").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == 3 and sum(r["count"] for r in got) == bars.count()
+
+
+def test_a_program_that_hangs_is_ended(spark):
+    hangs = [external.PYTHON_PLACEHOLDER, "-c", "import time; time.sleep(600)"]
+    with pytest.raises(Exception, match="scorer exited with -9"):
+        external.score_with_command(fixture_bars(spark), hangs, timeout_seconds=1).collect()
+
+
 def test_python_model_matches_the_expression(spark):
     m = TEST_MODEL
     model = LinearFrameModel(m.intercept, m.w_open, m.w_high, m.w_low, m.w_volume)
