@@ -46,6 +46,11 @@ def _republish(spark: SparkSession, data_dir: str, broker: str, max_records_per_
     topic.publish(read_table(spark, data_dir, "quote_messages"), broker, QUOTE_TOPIC, max_records_per_file=max_records_per_file)
 
 
+def _files_per_batch(spark: SparkSession, broker: str, batches: int) -> int:
+    """How many of the topic's files each of ``batches`` micro-batches has to take."""
+    return max(1, math.ceil(len(topic.read_topic(spark, broker, QUOTE_TOPIC).inputFiles()) / batches))
+
+
 def _wait_for_batches(query: StreamingQuery, n: int) -> None:
     """Wait until ``n`` micro-batches with records have finished, however long they take."""
     while sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0) < n:
@@ -157,7 +162,8 @@ def stream_score_keep_latest(spark: SparkSession, data_dir: str, batches: int =
     broker = f"{base}/topics"
     rows = read_table(spark, data_dir, "quote_messages").count()
     _republish(spark, data_dir, broker, max_records_per_file=max(1, math.ceil(rows / batches)))
-    stream = topic.read_message_stream(spark, broker, QUOTE_TOPIC, max_files_per_trigger=1)
+    files = _files_per_batch(spark, broker, batches)
+    stream = topic.read_message_stream(spark, broker, QUOTE_TOPIC, max_files_per_trigger=files)
     scored = sc.scored_stream(stream, _tickers(spark, data_dir), TEST_MODEL)
     query = sc.start_scoring(
         scored, f"{base}/out", f"{base}/checkpoint", "stream_score_keep_latest", trigger=sc.AVAILABLE_NOW, keep="latest"
@@ -173,9 +179,10 @@ def restart_scoring_from_checkpoint(spark: SparkSession, data_dir: str, batches:
     rows = read_table(spark, data_dir, "quote_messages").count()
     _republish(spark, data_dir, broker, max_records_per_file=max(1, math.ceil(rows / batches)))
     out, checkpoint = f"{base}/out", f"{base}/checkpoint"
+    files = _files_per_batch(spark, broker, batches)
 
     def start() -> StreamingQuery:
-        stream = topic.read_message_stream(spark, broker, QUOTE_TOPIC, max_files_per_trigger=1)
+        stream = topic.read_message_stream(spark, broker, QUOTE_TOPIC, max_files_per_trigger=files)
         scored = sc.scored_stream(stream, _tickers(spark, data_dir), TEST_MODEL)
         return sc.start_scoring(scored, out, checkpoint, "restart_scoring_from_checkpoint")
 
@@ -303,32 +310,34 @@ ERROR_WINDOW_SCHEMA = T.StructType(
 )
 
 
-def _run_update_log(df: DataFrame, base: str, name: str) -> None:
+def _latest_updates(df: DataFrame, out: str, checkpoint: str, name: str, key: list[str], schema: T.StructType) -> DataFrame:
+    """Run a monitor over everything available and return the newest row of each key."""
     query = (
         df.writeStream.queryName(name)
         .outputMode("update")
-        .foreachBatch(monitors.update_log_sink(f"{base}/out"))
-        .option("checkpointLocation", f"{base}/checkpoint")
+        .foreachBatch(monitors.update_log_sink(out, key, schema))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     sc.run_available_now(query)
+    return monitors.read_latest_versions(df.sparkSession, out, key, schema)
 
 
 def stream_latest_bar_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest valid bar per symbol, kept as stream state."""
     base = new_work_dir(spark, "latest-bar")
     latest = monitors.latest_bar_per_symbol(_export_stream(spark, data_dir), _tickers(spark, data_dir))
-    _run_update_log(latest, base, "stream_latest_bar_per_symbol")
-    return monitors.read_latest_versions(spark, f"{base}/out", ["symbol"], LATEST_BAR_SCHEMA)
+    name = "stream_latest_bar_per_symbol"
+    return _latest_updates(latest, f"{base}/out", f"{base}/checkpoint", name, ["symbol"], LATEST_BAR_SCHEMA)
 
 
 def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online model error per symbol and hour of bar time, late records included."""
     base = new_work_dir(spark, "error-windows")
     errors = monitors.hourly_errors(_export_stream(spark, data_dir), _tickers(spark, data_dir), TEST_MODEL)
-    _run_update_log(errors, base, "stream_error_windows")
-    return monitors.read_latest_versions(spark, f"{base}/out", ["symbol", "window_start"], ERROR_WINDOW_SCHEMA)
+    key = ["symbol", "window_start"]
+    return _latest_updates(errors, f"{base}/out", f"{base}/checkpoint", "stream_error_windows", key, ERROR_WINDOW_SCHEMA)
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:

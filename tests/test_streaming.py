@@ -5,13 +5,14 @@ from __future__ import annotations
 import glob
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quotecast.operators import messages as msg
 from quotecast.operators import scoring
 from quotecast.plans import bars_table, streams
-from quotecast.sources import topic
+from quotecast.sources import revisions, topic
 from quotecast.sources.tables import read_table
 from quotecast.streaming import scorer as sc
 from tests.conftest import rows_of
@@ -153,13 +154,13 @@ def test_upsert_rerun_changes_nothing(spark, small_dir, scratch):
     assert sorted(map(repr, table_ops.read_bars_table(spark, path).collect())) == before
 
 
-def _run_monitor(spark, df, base, name):
+def _run_monitor(spark, df, base, name, key, schema):
     from quotecast.streaming import monitors
 
     query = (
         df.writeStream.queryName(name)
         .outputMode("update")
-        .foreachBatch(monitors.update_log_sink(f"{base}/out"))
+        .foreachBatch(monitors.update_log_sink(f"{base}/out", key, schema, batches_per_log=3))
         .option("checkpointLocation", f"{base}/cp")
         .trigger(availableNow=True)
         .start()
@@ -177,14 +178,20 @@ def test_monitors_over_many_batches_equal_batch(spark, small_dir, scratch):
     batch_msgs = read_table(spark, small_dir, "quote_messages")
 
     stream = topic.read_message_stream(spark, broker, "q", max_files_per_trigger=1)
-    q = _run_monitor(spark, monitors.latest_bar_per_symbol(stream, tickers), f"{scratch}/latest", "t_latest")
+    q = _run_monitor(spark, monitors.latest_bar_per_symbol(stream, tickers), f"{scratch}/latest", "t_latest", ["symbol"], streams.LATEST_BAR_SCHEMA)
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) > 1
     got = monitors.read_latest_versions(spark, f"{scratch}/latest/out", ["symbol"], streams.LATEST_BAR_SCHEMA)
     want = monitors.latest_bar_per_symbol(batch_msgs, tickers)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
 
     stream = topic.read_message_stream(spark, broker, "q", max_files_per_trigger=1)
-    _run_monitor(spark, monitors.hourly_errors(stream, tickers), f"{scratch}/errors", "t_errors")
+    key = ["symbol", "window_start"]
+    _run_monitor(spark, monitors.hourly_errors(stream, tickers), f"{scratch}/errors", "t_errors", key, streams.ERROR_WINDOW_SCHEMA)
+    # Readers look at one table and at most three batches, however many there were.
+    number, content = revisions.latest_revision(spark, f"{scratch}/errors/out/lists")
+    assert number >= 2 and len(glob.glob(f"{scratch}/errors/out/log-{number}/batch_id=*")) <= 3
+    table = spark.read.parquet(f"{scratch}/errors/out/{content['table']}")
+    assert table.count() == table.select(*key).distinct().count()
     got = monitors.read_latest_versions(
         spark, f"{scratch}/errors/out", ["symbol", "window_start"], streams.ERROR_WINDOW_SCHEMA
     )
@@ -215,7 +222,21 @@ def test_dedup_across_batches(spark, small_dir, scratch):
     )
     sc.run_available_now(query)
     out = spark.read.parquet(f"{scratch}/out")
-    assert out.count() == msgs.select("topic", "partition", "offset").distinct().count()
+    assert rows_of(out.select(*msgs.columns)) == rows_of(msgs.distinct())
+
+
+def test_seen_offsets_are_kept_as_intervals():
+    from quotecast.streaming.monitors import join_intervals
+
+    draw, seen = np.random.default_rng(8), set()
+    starts = ends = np.zeros(0, "int64")
+    for _ in range(60):
+        new = np.array(sorted(set(draw.integers(0, 300, 9).tolist()) - seen), "int64")
+        draw.shuffle(new)
+        seen |= set(new.tolist())
+        starts, ends = join_intervals(starts, ends, new)
+        assert [k for a, b in zip(starts, ends) for k in range(a, b + 1)] == sorted(seen)
+        assert len(starts) == sum(k - 1 not in seen for k in seen)
 
 
 def as_folder(spark, small_dir, scratch) -> str:
