@@ -28,7 +28,7 @@ from quotecast.session import ship_code_by_value
 
 FOUND = "query_id long, vec_id long, score long"
 RESULT = "query_id long, rank int, vec_id long, score long"
-LEAF = 512  # vectors of a leaf that are compared at once
+LEAF = 256  # rows that a leaf holds at most, unless they are all equal
 
 
 def distances(rows: np.ndarray, centre: np.ndarray) -> np.ndarray:
@@ -44,10 +44,11 @@ def spread_centres(rows: np.ndarray, most: int, apart: float = 0.0) -> np.ndarra
     return np.array(chosen)
 
 
-def first_centres(rows: np.ndarray, most: int) -> np.ndarray:
+def cell_centres(rows: np.ndarray, most: int) -> np.ndarray:
     """Centres half as far from each other as the rows spread; one if that takes more than ``most``.
 
-    Then distances tell too little to prune by, and more cells would only cost more.
+    Then distances tell too little to rule out whole cells, and more of them would only
+    send each vector to more places; the trees of the blocks still divide them further.
     """
     centres = spread_centres(rows, most + 1, distances(rows, rows[0]).max() / 2)
     return centres if len(centres) <= most else centres[:1]
@@ -68,9 +69,12 @@ class Node(NamedTuple):
 
 
 def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None, branches: int = 32) -> Node:
-    """Build a cover tree: children are half as wide as their parent and as far from each other.
+    """Build a cover tree, down to leaves of ``LEAF`` rows or of equal ones.
 
-    A node that would need more than ``branches`` children stays a leaf.
+    The centres of a node's children lie more than half its radius from each other.
+    Where that takes more than ``branches`` of them, the rows are not in clusters, and
+    only as many are taken as give each child about ``LEAF`` rows.  Every row belongs to
+    the nearest centre, and each child's radius covers just its own rows.
     """
     rows = np.arange(len(vectors)) if rows is None else rows
     own = vectors[rows]
@@ -78,13 +82,40 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None, branches: in
     radius = float(distances(own, centre).max())
     children: tuple[Node, ...] = ()
     if len(rows) > LEAF and radius > 0:
-        centres = first_centres(own, branches)
-        if len(centres) > 1:
-            cell = nearest(own, own[centres])
+        centres = spread_centres(own, branches + 1, radius / 2)
+        if len(centres) > branches:
+            centres = centres[: min(branches, 1 + len(own) // LEAF)]
+        cell = nearest(own, own[centres])
+        if cell.any():
             children = tuple(cover_tree(vectors, rows[cell == k], branches) for k in np.unique(cell))
     return Node(rows, centre, radius, children)
 
 
+def highest_bound(q: Node, d: Node) -> float:
+    """No inner product between rows of the two nodes is higher."""
+    reach = q.radius * np.linalg.norm(d.centre) + d.radius * np.linalg.norm(q.centre) + q.radius * d.radius
+    return float(q.centre @ d.centre + reach) * (1 + 1e-12) + 1e-6
+
+
+def open_leaves(queries: Node, data: Node, worst: np.ndarray) -> Iterator[tuple[Node, Node]]:
+    """Pairs of leaves that could hold a score as high as the worst k-th one of their queries.
+
+    ``worst`` has the k-th score of each query so far, which may rise from pair to pair.
+    """
+    work = [(queries, data)]
+    while work:
+        q, d = work.pop()
+        if highest_bound(q, d) < worst[q.rows].min():
+            continue
+        if not q.children and not d.children:
+            yield q, d
+            continue
+        split_data = d.children and (not q.children or d.radius >= q.radius)
+        pairs = [(q, child) for child in d.children] if split_data else [(child, d) for child in q.children]
+        # The most promising pair is searched first, which raises the k-th scores early.
+        work += sorted(pairs, key=lambda pair: float(pair[0].centre @ pair[1].centre))
+
+
 def highest_products(
     queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,10 +130,6 @@ def highest_products(
     largest = np.abs(queries).max(initial=0) * np.abs(data).max(initial=0) * queries.shape[1]
     exact = float if largest < 2**53 else np.int64
 
-    def bound(q: Node, d: Node) -> float:
-        reach = q.radius * np.linalg.norm(d.centre) + d.radius * np.linalg.norm(q.centre) + q.radius * d.radius
-        return float(q.centre @ d.centre + reach) * (1 + 1e-12) + 1e-6
-
     def keep_best(more: np.ndarray) -> None:
         """Merge new candidates with the queries' best ones, and raise their k-th scores."""
         touched = np.isin(best[0][0], more[0])
@@ -123,18 +150,8 @@ def highest_products(
                 if len(at):
                     keep_best(np.stack([left[at], right[to], scores[at, to].astype(np.int64)]))
 
-    work = [(cover_tree(queries), cover_tree(data))]
-    while work:
-        q, d = work.pop()
-        if bound(q, d) < worst[q.rows].min():
-            continue
-        if not q.children and not d.children:
-            compare(q, d)
-            continue
-        split_data = d.children and (not q.children or d.radius >= q.radius)
-        pairs = [(q, child) for child in d.children] if split_data else [(child, d) for child in q.children]
-        # The most promising pair is searched first, which raises the k-th scores early.
-        work += sorted(pairs, key=lambda pair: float(pair[0].centre @ pair[1].centre))
+    for q, d in open_leaves(cover_tree(queries), cover_tree(data), worst):
+        compare(q, d)
     return tuple(best[0])
 
 
@@ -192,7 +209,7 @@ def top_products(
     """Return each query's ``k`` highest inner products with the rows of ``data``.
 
     Both tables have (vec_id, vector) with whole numbers as components and one
-    length of vectors; the result has (query_id, rank, vec_id, score).  A query is
+    length of vectors (others raise); the result has (query_id, rank, vec_id, score).  A query is
     not compared with rows of its own vec_id.  Equal scores go to the smaller
     vec_id, and a query with fewer than ``k`` candidates gets all of them.  Rows
     that repeat a vec_id count as one.  The centres come from at most
@@ -207,7 +224,7 @@ def top_products(
     if not len(sample):
         return data.sparkSession.createDataFrame([], RESULT)
     sample = matrix(sample)
-    middle = sample[first_centres(sample, centres)]
+    middle = sample[cell_centres(sample, centres)]
     assign = partial(_assign, centres=middle)
     asked = queries.select("vec_id", numbers).dropDuplicates(["vec_id"])
     points, data_blocks = _blocks(scratch.write(data.mapInArrow(assign, kinds), "points"), data_rows)

@@ -9,7 +9,8 @@ probably toxic words are its offending spans.
 Ratings say which documents are toxic, not which words.  The words are labelled
 first: of all word beginnings that hardly occur in clean documents, those that
 explain the most toxic documents are taken one by one, each for documents that
-none before it explained.
+none before it explained.  Others that are clearly tied to toxic documents are
+labelled as well, so that the field does not learn them as clean.
 """
 
 from __future__ import annotations
@@ -146,15 +147,42 @@ def tag_odds(texts: list[np.ndarray], chain: Chain) -> list[np.ndarray]:
     return found
 
 
+def contexts(texts: list[np.ndarray], parts: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """For each sorted name, after how many different words it occurs in the texts.
+
+    Copies of a text repeat their contexts, so they say no more than one of them.
+    """
+    before = np.concatenate([np.concatenate([[-1], text[:-1]]) for text in texts if len(text)])
+    found = parts[np.concatenate([text for text in texts if len(text)])]
+    rows, places = np.nonzero(np.isin(found, names))
+    pairs = np.unique(np.stack([np.searchsorted(names, found[rows, places]), before[rows]]), axis=1)
+    return np.bincount(pairs[0], minlength=len(names))
+
+
+def tied_to_toxic(hits: np.ndarray, misses: np.ndarray, share: float, most_by_chance: float = 0.01) -> np.ndarray:
+    """Which names are in toxic texts too often for chance.
+
+    ``hits`` and ``misses`` count toxic and clean finds, ``share`` is that of the toxic
+    texts.  At most ``most_by_chance`` names are to be expected by chance (Chernoff's bound).
+    """
+    count = np.maximum(1, hits + misses)
+    part = hits / count
+    with np.errstate(divide="ignore", invalid="ignore"):
+        other = np.where(part < 1, (1 - part) * np.log((1 - part) / (1 - share)), 0.0)
+        distance = part * np.log(np.maximum(part, 1e-300) / share) + other
+    return (part > share) & (len(hits) * np.exp(-count * distance) <= most_by_chance)
+
+
 def telling_beginnings(
     texts: list[np.ndarray], parts: np.ndarray, toxic: np.ndarray, least_texts: int = 3, most_clean: float = 0.001
 ) -> np.ndarray:
-    """Beginnings that explain toxic texts, the most telling first.
+    """Beginnings that explain toxic texts.
 
     ``texts`` are the numbers of their words, ``parts`` has a row of hashed
     beginnings per word, the whole word first and then from long to short.  One
     that more than ``most_clean`` of the clean texts have is no explanation, nor
-    one for fewer than ``least_texts`` texts that no other explains.
+    one for fewer than ``least_texts`` texts that no other explains, unless it is
+    tied to toxic texts beyond chance.
     """
     own = [np.unique(parts[np.unique(text)]) for text, bad in zip(texts, toxic) if bad]
     names, counts = np.unique(np.concatenate(own), return_counts=True)
@@ -163,18 +191,22 @@ def telling_beginnings(
     for text, bad in zip(texts, toxic):
         if not bad:
             clean += np.isin(names, parts[np.unique(text)])
-    names = names[clean <= most_clean * max(1, (~toxic).sum())]
+    rare = clean <= most_clean * max(1, (~toxic).sum())
+    names, clean = names[rare], clean[rare]
+    if not len(names):
+        return names
+    tied = names[tied_to_toxic(contexts([t for t, bad in zip(texts, toxic) if bad], parts, names), clean, toxic.mean())]
     # Of equally telling ones the longest says most: codes are numbered from long to short.
     texts_of = [np.flatnonzero(np.isin(names, some)) for some in own]
-    counts = np.bincount(np.concatenate(texts_of), minlength=len(names)) if len(names) else np.zeros(0, np.int64)
+    counts = np.bincount(np.concatenate(texts_of), minlength=len(names))
     still, chosen = list(range(len(own))), []
-    while len(counts) and counts.max() >= least_texts:
+    while counts.max() >= least_texts:
         best = int(counts.argmax())
         chosen.append(names[best])
         for k in [k for k in still if best in texts_of[k]]:
             counts[texts_of[k]] -= 1
             still.remove(k)
-    return np.array(chosen, np.int64)
+    return np.union1d(np.array(chosen, np.int64), tied)
 
 
 def fit_chain(words: list[str], segments: np.ndarray, tags: np.ndarray, steps: int = 100) -> Chain:
@@ -327,10 +359,11 @@ def score_toxicity(docs: DataFrame, chain: Chain | None) -> DataFrame:
     ship_code_by_value()
     if chain is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.array().cast(SPANS).alias("spans"))
-    shared = docs.sparkSession.sparkContext.broadcast(chain)  # as many weights as there are buckets
+    # As many weights as there are buckets; a plain tuple needs no import to be read.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(chain))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = Chain(*shared.value)
         known = WordOdds(model.words)
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from quotecast.llm import topk
 from quotecast.llm.embedding_dedup import near_duplicate_vectors
-from quotecast.llm.topk import cover_tree, highest_products, scaled_components, top_products
+from quotecast.llm.topk import cover_tree, highest_products, open_leaves, scaled_components, top_products
 
 SCHEMA = "vec_id long, embedding array<float>, label int, dim string, copies int"
 ODD = [
@@ -79,6 +80,22 @@ def test_few_candidates_and_empty_tables(spark):
     assert near_duplicate_vectors(vectors(spark, ODD)).count() == len(ODD)
 
 
+def test_distant_leaves_are_never_compared(monkeypatch):
+    draw = np.random.default_rng(6)
+    points = np.round(draw.normal(size=(12, 8)) * 900)[draw.integers(0, 12, 20_000)] + np.round(draw.normal(size=(20_000, 8)) * 9)
+    ids, compared = np.arange(len(points)), []
+
+    def count(queries, data, worst):
+        for pair in open_leaves(queries, data, worst):
+            compared.append(len(pair[0].rows) * len(pair[1].rows))
+            yield pair
+
+    monkeypatch.setattr(topk, "open_leaves", count)
+    at, _, _ = highest_products(points[::20], ids[::20], np.full(1000, -np.inf), points, ids, 20)
+    assert len(at) == 20_000
+    assert sum(compared) < 0.4 * 1000 * 20_000
+
+
 def test_cover_tree_covers_and_prunes_nothing_needed():
     draw = np.random.default_rng(4)
     points = np.round(draw.normal(size=(6, 5)) * 900)[draw.integers(0, 6, 3000)] + np.round(draw.normal(size=(3000, 5)) * 9)
