@@ -1,6 +1,6 @@
-"""Regular series from one-minute bars: larger bars, and minutes without trades filled in.
+"""Series from one-minute bars: larger bars, filled minutes, and the biggest daily moves.
 
-Both start from the final version of every bar and follow the local dates of
+All start from the final version of every bar and follow the local dates of
 each symbol's exchange.  Rows are grouped by symbol and date or finer, so a busy
 symbol spreads over its days.
 """
@@ -69,3 +69,23 @@ def fill_minutes(final_bars: DataFrame, tickers: DataFrame) -> DataFrame:
         F.when(added, 0.0).otherwise(F.col("volume")).alias("volume"),
         added.alias("filled"),
     )
+
+
+def daily_top_movers(final_bars: DataFrame, tickers: DataFrame, ranks: int = 10) -> DataFrame:
+    """Each exchange's biggest gainers and losers of every local date, with their company names.
+
+    A symbol's change is from the last close of its latest earlier date to that of the
+    date itself.  Symbols without an earlier close above 0 are not ranked, nor are those
+    that ``tickers`` does not list.  Equal changes go by symbol.
+    """
+    zoned = with_zone(final_bars, tickers)
+    date = local_day(F.col("bar_ts"), _zone()).alias("local_date")
+    closes = zoned.groupBy("symbol", date).agg(F.max_by("close", "bar_ts").alias("close"))
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("local_date"))
+    moved = closes.withColumn("before", before).where("before > 0")
+    moved = moved.select("symbol", "local_date", (F.col("close") / F.col("before") - 1).alias("change")).where("change <> 0")
+    listed = moved.join(tickers.select("symbol", "exchange", "company"), "symbol")
+    sided = listed.withColumn("side", F.when(F.col("change") > 0, "gainer").otherwise("loser"))
+    best = Window.partitionBy("exchange", "local_date", "side").orderBy(F.desc(F.abs("change")), "symbol")
+    ranked = sided.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= ranks)
+    return ranked.select("exchange", "local_date", "side", "rank", "symbol", "company", "change")

@@ -8,7 +8,7 @@ rows were reduced per bar, with partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotecast.operators.messages import RECORD_ID, RECORD_ORDER
@@ -56,6 +56,29 @@ def bar_revisions(valid: DataFrame) -> DataFrame:
     )
 
 
+def bar_history(valid: DataFrame) -> DataFrame:
+    """Every bar's successive numbers and the time in which each was current.
+
+    A row is a span from ``valid_from`` up to ``valid_to`` (null while still current) in
+    which the latest record published so far had the same numbers.  Records that repeat
+    the current ones start no span, nor do those replaced at the very moment they came.
+    Records are reduced to one per bar and publish time before a bar's times are put in
+    order.
+    """
+    order = F.struct(*RECORD_ID)
+    at_once = valid.groupBy(*BAR_KEY, "timestamp").agg(F.max_by(F.struct(*NUMBERS), order).alias("_row"))
+    bar = Window.partitionBy(*BAR_KEY).orderBy("timestamp")
+    before = F.lag("_row").over(bar)
+    changes = at_once.withColumn("_before", before).where("NOT _row <=> _before")
+    return changes.select(
+        *BAR_KEY,
+        F.row_number().over(bar).cast("long").alias("version"),
+        *[F.col(f"_row.{name}").alias(name) for name in NUMBERS],
+        F.col("timestamp").alias("valid_from"),
+        F.lead("timestamp").over(bar).alias("valid_to"),
+    )
+
+
 def republish_counts(valid: DataFrame) -> DataFrame:
     """Per symbol: records, distinct records, distinct bars, most copies of a bar.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.operators import reports, scoring, versions
+from quotecast.operators import repair, reports, scoring, versions
+from quotecast.plans.models import training_bars
+from quotecast.plans.sql_parts import PARSED_RECORDS_CTE
 from quotecast.session import new_work_dir
 from quotecast.sources import csv_files
 from quotecast.sources.tables import read_table
@@ -41,6 +43,15 @@ def scored_archive_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.scored_archive_latest(_scored(spark, data_dir))
 
 
+def repair_scored_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The archive in line with the topic's final bars, written to ``out_dir`` (default: a new folder)."""
+    model = scoring.select_registry_model(read_table(spark, data_dir, "models"))
+    repaired = repair.repair_archive(training_bars(spark, data_dir), scored_archive_latest(spark, data_dir), model)
+    out = out_dir or f"{new_work_dir(spark, 'repaired')}/archive"
+    repaired.write.parquet(out)
+    return spark.read.schema(repaired.schema).parquet(out)
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of absolute prediction error per symbol."""
     return reports.error_quantiles(_scored(spark, data_dir))
@@ -202,6 +213,34 @@ FROM (
 GROUP BY symbol, bar_ts
 """
 
+REPAIR_SCORED_ARCHIVE_SQL = "WITH " + PARSED_RECORDS_CTE + f""",
+final AS (
+    SELECT symbol, bar_ts, arg_max({{'o': "open", 'h': high, 'l': low, 'c': "close", 'v': volume}}, k) AS n
+    FROM (SELECT *, ("timestamp", topic, "partition", "offset") AS k FROM checked WHERE valid) GROUP BY ALL
+),
+archive AS ({SCORED_ARCHIVE_LATEST_SQL}),
+m AS (SELECT * FROM models WHERE status = 'active' ORDER BY trained_at DESC, model_id DESC LIMIT 1),
+met AS (
+    SELECT COALESCE(f.symbol, a.symbol) AS symbol, COALESCE(f.bar_ts, a.bar_ts) AS bar_ts, n, predicted_close AS old,
+           a."open" AS o, a.high AS h, a.low AS l, a."close" AS c, a.volume AS v,
+           CASE WHEN f.symbol IS NULL THEN 'unmatched' WHEN a.symbol IS NULL THEN 'add'
+                WHEN isfinite(predicted_close) AND a."open" = n.o AND a.high = n.h AND a.low = n.l AND a.volume = n.v
+                THEN 'keep' ELSE 'rescore' END AS action
+    FROM final f FULL JOIN archive a ON f.symbol = a.symbol AND f.bar_ts = a.bar_ts
+)
+SELECT symbol, bar_ts,
+       CASE WHEN action = 'unmatched' THEN o ELSE n.o END AS "open",
+       CASE WHEN action = 'unmatched' THEN h ELSE n.h END AS high,
+       CASE WHEN action = 'unmatched' THEN l ELSE n.l END AS low,
+       CASE WHEN action = 'unmatched' THEN c ELSE n.c END AS "close",
+       CASE WHEN action = 'unmatched' THEN v ELSE n.v END AS volume,
+       CASE WHEN action IN ('keep', 'unmatched') THEN old
+            ELSE round_even((intercept + w_open * n.o + w_high * n.h + w_low * n.l + w_volume * n.v) * 100, 0) / 100
+       END AS predicted_close,
+       CASE WHEN action IN ('rescore', 'add') THEN model_id END AS model_id, action
+FROM met CROSS JOIN m
+"""
+
 _BINNED = """
 usable AS (
     SELECT *, round(predicted_close * 100)::BIGINT AS c

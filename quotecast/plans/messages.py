@@ -16,8 +16,7 @@ from quotecast.operators import external, positions, quality, scoring, versions
 from quotecast.scorers import LinearFrameModel
 from quotecast.plans.sql_parts import PARSED_RECORDS_CTE, TEST_MODEL_PREDICTION
 from quotecast.session import new_work_dir
-from quotecast.sources import csv_files
-from quotecast.sources import registry
+from quotecast.sources import csv_files, registry
 from quotecast.sources.tables import read_table
 
 
@@ -149,6 +148,11 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.bar_revisions(_valid(spark, data_dir))
 
 
+def bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar's successive values with the time each was current."""
+    return versions.bar_history(_valid(spark, data_dir))
+
+
 def republish_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each symbol's bars were published again."""
     return versions.republish_counts(_valid(spark, data_dir))
@@ -228,6 +232,21 @@ FROM checked WHERE valid
 GROUP BY symbol, bar_ts
 """
 
+BAR_HISTORY_SQL = _WITH + """,
+at_once AS (
+    SELECT symbol, bar_ts, "timestamp" AS t,
+           arg_max({'o': "open", 'h': high, 'l': low, 'c': "close", 'v': volume}, (topic, "partition", "offset")) AS r
+    FROM checked WHERE valid GROUP BY ALL
+),
+changes AS (
+    SELECT * FROM (SELECT *, lag(r) OVER (PARTITION BY symbol, bar_ts ORDER BY t) AS b FROM at_once)
+    WHERE r IS DISTINCT FROM b
+)
+SELECT symbol, bar_ts, row_number() OVER bar AS version, r.o AS "open", r.h AS high, r.l AS low, r.c AS "close",
+       r.v AS volume, t AS valid_from, lead(t) OVER bar AS valid_to
+FROM changes WINDOW bar AS (PARTITION BY symbol, bar_ts ORDER BY t)
+"""
+
 BAR_REVISIONS_SQL = _WITH + """
 SELECT symbol, bar_ts,
        count(DISTINCT ("open", high, low, "close", volume)) AS versions,

@@ -1,4 +1,4 @@
-"""Jobs that turn the topic's final one-minute bars into regular series."""
+"""Jobs that turn the topic's final one-minute bars into regular series and daily reports."""
 
 from __future__ import annotations
 
@@ -20,6 +20,11 @@ def filled_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.fill_minutes(training_bars(spark, data_dir), read_table(spark, data_dir, "tickers"))
 
 
+def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exchange's ten biggest gainers and losers of every local date."""
+    return series.daily_top_movers(training_bars(spark, data_dir), read_table(spark, data_dir, "tickers"))
+
+
 # -- DuckDB statements -------------------------------------------------------------
 
 _FINAL_BARS = "WITH " + PARSED_RECORDS_CTE + """,
@@ -55,3 +60,16 @@ FROM (
     FROM (SELECT *, lead(bar_ts) OVER (PARTITION BY symbol, d ORDER BY bar_ts) AS nxt FROM dated)
 )
 """
+
+DAILY_TOP_MOVERS_SQL = _FINAL_BARS + """,
+closes AS (SELECT symbol, d, arg_max("close", bar_ts) AS c FROM dated GROUP BY ALL),
+moved AS (
+    SELECT symbol, d, c / b - 1 AS change
+    FROM (SELECT *, lag(c) OVER (PARTITION BY symbol ORDER BY d) AS b FROM closes) WHERE b > 0 AND c / b - 1 <> 0
+)
+SELECT exchange, d AS local_date, CASE WHEN change > 0 THEN 'gainer' ELSE 'loser' END AS side,
+       row_number() OVER (PARTITION BY exchange, d, change > 0 ORDER BY abs(change) DESC, symbol) AS rank,
+       symbol, company, change
+FROM moved JOIN tickers USING (symbol)
+QUALIFY rank <= 10
+"""
