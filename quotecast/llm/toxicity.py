@@ -152,11 +152,16 @@ def contexts(texts: list[np.ndarray], parts: np.ndarray, names: np.ndarray) -> n
 
     Copies of a text repeat their contexts, so they say no more than one of them.
     """
-    before = np.concatenate([np.concatenate([[-1], text[:-1]]) for text in texts if len(text)])
-    found = parts[np.concatenate([text for text in texts if len(text)])]
-    rows, places = np.nonzero(np.isin(found, names))
-    pairs = np.unique(np.stack([np.searchsorted(names, found[rows, places]), before[rows]]), axis=1)
-    return np.bincount(pairs[0], minlength=len(names))
+    named = np.isin(parts, names)
+    holds = named.any(axis=1)
+    pairs = []
+    for text in texts:
+        at = np.flatnonzero(holds[text])  # few of all words
+        pairs.append(np.stack([text[at], np.where(at > 0, text[at - 1], -1)]))
+    word, before = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    rows, places = np.nonzero(named[word])
+    found = np.stack([np.searchsorted(names, parts[word[rows], places]), before[rows]])
+    return np.bincount(np.unique(found, axis=1)[0], minlength=len(names))
 
 
 def tied_to_toxic(hits: np.ndarray, misses: np.ndarray, share: float, most_by_chance: float = 0.01) -> np.ndarray:

@@ -102,6 +102,13 @@ def test_toxicity_of_odd_texts(judged, docs, no_docs):
     assert {r["score"] for r in toxicity.score_toxicity(docs, None).collect()} == {0.0}
 
 
+def test_copies_of_a_text_count_as_one_context():
+    # Words 1 and 2 have the names 10 and 20; the second text repeats the first.
+    parts = np.array([[-1, -1], [10, -1], [20, 10], [-1, -1]])
+    texts = [np.array([1, 3, 2]), np.array([1, 3, 2]), np.array([3, 0, 1, 1]), np.array([], int)]
+    assert toxicity.contexts(texts, parts, np.array([10, 20])).tolist() == [4, 1]
+
+
 def test_marginals_equal_enumeration():
     """Forward and backward passes against all taggings of a short text."""
     draw = np.random.default_rng(0)
