@@ -292,6 +292,16 @@ def fit_documents(
     return float(weights[0]), float(weights[1])
 
 
+def number_words(contents: pa.ChunkedArray) -> tuple[list[np.ndarray], list[str]]:
+    """Texts as the numbers of their words, which keeps them small in memory, and the words."""
+    numbers = {"": 0}
+    texts = []
+    for content in contents:
+        split = (content.as_py() or b"").decode("utf-8", "replace").split()
+        texts.append(np.array([numbers.setdefault(word, len(numbers)) for word in split], np.int32))
+    return texts, list(numbers)
+
+
 def train_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -310,13 +320,7 @@ def train_chain(
     toxic = sample["label"].to_numpy() > 0 if len(sample) else np.zeros(0, bool)
     if not toxic.any() or toxic.all():
         return None
-    # Words become numbers at once, which keeps the sample small in memory.
-    numbers = {"": 0}
-    texts = []
-    for content in sample["text"]:
-        split = (content.as_py() or b"").decode("utf-8", "replace").split()
-        texts.append(np.array([numbers.setdefault(word, len(numbers)) for word in split], np.int32))
-    words = list(numbers)
+    texts, words = number_words(sample["text"])
     parts = np.array([beginning_codes(bare_word(word)) for word in words])
     marked = np.isin(parts, telling_beginnings(texts, parts, toxic)).any(axis=1)
 
