@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotecast.operators import series
+from quotecast.operators import peers, series
 from quotecast.plans.models import training_bars
 from quotecast.plans.sql_parts import PARSED_RECORDS_CTE
+from quotecast.session import work_root
 from quotecast.sources.tables import read_table
 
 
@@ -25,6 +26,12 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_top_movers(training_bars(spark, data_dir), read_table(spark, data_dir, "tickers"))
 
 
+def correlated_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each symbol, the five others whose one-minute returns follow its own most closely."""
+    work_root(spark)
+    return peers.correlated_symbols(training_bars(spark, data_dir).checkpoint(eager=True))
+
+
 # -- DuckDB statements -------------------------------------------------------------
 
 _FINAL_BARS = "WITH " + PARSED_RECORDS_CTE + """,
@@ -73,3 +80,19 @@ SELECT exchange, d AS local_date, CASE WHEN change > 0 THEN 'gainer' ELSE 'loser
 FROM moved JOIN tickers USING (symbol)
 QUALIFY rank <= 10
 """
+
+CORRELATED_SYMBOLS_SQL = _FINAL_BARS + """,
+moves AS (
+    SELECT symbol, bar_ts, ln("close" / c) AS r
+    FROM final JOIN (SELECT symbol, bar_ts + INTERVAL 1 MINUTE AS bar_ts, "close" AS c FROM final) USING (symbol, bar_ts)
+    WHERE "close" > 0 AND c > 0
+),
+pairs AS (
+    SELECT a.symbol, b.symbol AS peer, count(*) AS n, corr(a.r, b.r) AS correlation
+    FROM moves a JOIN moves b ON a.bar_ts = b.bar_ts AND a.symbol <> b.symbol
+    GROUP BY ALL
+    HAVING count(*) >= 30 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)
+)
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer) AS rank, peer, n, correlation
+FROM pairs QUALIFY rank <= 5
+"""

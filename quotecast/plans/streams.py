@@ -26,7 +26,7 @@ from quotecast.plans.sql_parts import PARSED_RECORDS_CTE, TEST_MODEL_PREDICTION
 from quotecast.session import new_work_dir
 from quotecast.sources import topic
 from quotecast.sources.tables import read_table
-from quotecast.streaming import monitors
+from quotecast.streaming import alerts, monitors
 from quotecast.streaming import scorer as sc
 
 EXPORT_TOPIC = "quote_messages.parquet"
@@ -308,6 +308,15 @@ ERROR_WINDOW_SCHEMA = T.StructType(
         T.StructField("bias", T.DoubleType()),
     ]
 )
+PRICE_ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("bar_ts", T.TimestampType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("reference_ts", T.TimestampType()),
+        T.StructField("change", T.DoubleType()),
+    ]
+)
 
 
 def _latest_updates(df: DataFrame, out: str, checkpoint: str, name: str, key: list[str], schema: T.StructType) -> DataFrame:
@@ -348,6 +357,22 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(msg.MESSAGE_SCHEMA).parquet(f"{base}/out")
 
 
+def stream_price_alerts(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Bars whose close moved by 1 % or more within 15 minutes, as they stand after the last record.
+
+    Each of the micro-batches logs the alerts it raises, corrects or withdraws.
+    """
+    base = new_work_dir(spark, "price-alerts")
+    broker = f"{base}/topics"
+    rows = read_table(spark, data_dir, "quote_messages").count()
+    _republish(spark, data_dir, broker, max_records_per_file=max(1, math.ceil(rows / batches)))
+    files = _files_per_batch(spark, broker, batches)
+    stream = topic.read_message_stream(spark, broker, QUOTE_TOPIC, max_files_per_trigger=files)
+    changes = alerts.price_alerts(stream, _tickers(spark, data_dir))
+    key = ["symbol", "bar_ts"]
+    latest = _latest_updates(changes, f"{base}/out", f"{base}/checkpoint", "stream_price_alerts", key, PRICE_ALERT_SCHEMA)
+    return latest.where("change IS NOT NULL")
+
 
 # -- DuckDB statements -------------------------------------------------------------
 # A stream's final output does not depend on how records fall into micro-batches,
@@ -419,3 +444,20 @@ bars AS (
 )
 SELECT symbol, bar_ts, "open", high, low, "close", volume, {TEST_MODEL_PREDICTION} AS predicted_close FROM bars
 """
+
+STREAM_PRICE_ALERTS_SQL = "WITH " + PARSED_RECORDS_CTE + """,
+final AS (
+    SELECT symbol, bar_ts, arg_max("close", ("timestamp", topic, "partition", "offset")) AS "close"
+    FROM checked WHERE valid GROUP BY ALL
+),
+compared AS (
+    SELECT *, first(bar_ts) OVER earlier AS reference_ts, first("close") OVER earlier AS c
+    FROM final
+    WINDOW earlier AS (
+        PARTITION BY symbol ORDER BY bar_ts
+        RANGE BETWEEN INTERVAL 15 MINUTE PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
+    )
+)
+SELECT symbol, bar_ts, "close", reference_ts, "close" / c - 1 AS change
+FROM compared WHERE c > 0 AND abs("close" / c - 1) >= 0.01
+"""
