@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from quotecast.operators import repair, reports, scoring, versions
 from quotecast.plans.models import training_bars
 from quotecast.plans.sql_parts import PARSED_RECORDS_CTE
-from quotecast.session import new_work_dir
+from quotecast.session import new_work_dir, unsorted_folders
 from quotecast.sources import csv_files
 from quotecast.sources.tables import read_table
 
+BATCH_FOLDERS = 32
+
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scored_bars")
@@ -103,15 +105,18 @@ def write_scored_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def read_scored_csv(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Read a folder of scored CSV files; by default one written from the archive.
 
-    The default folder holds one ``batch_id=N`` sub-folder per archived
-    micro-batch, the layout the streaming sink writes.
+    The default folder has ``batch_id=N`` sub-folders, as the streaming sink writes
+    them.  Each holds a stretch of the archived micro-batches from N on, so that there
+    are at most ``BATCH_FOLDERS`` however many batches the archive has.
     """
     if csv_dir is None:
         csv_dir = new_work_dir(spark, "scored-csv-batches")
         scored = _scored(spark, data_dir)
-        layout = scored.select(*[F.col(n).alias(h) for n, h in csv_files.CSV_COLUMNS], "batch_id")
-        writer = layout.write.partitionBy("batch_id").option("header", True)
-        writer.option("timestampFormat", csv_files.CSV_TIMESTAMP_FORMAT).option("timeZone", "UTC").csv(csv_dir)
+        first, last = scored.agg(F.min("batch_id"), F.max("batch_id")).first()
+        stretch = ((last or 0) - (first or 0)) // BATCH_FOLDERS + 1
+        batch = F.col("batch_id") - F.pmod(F.col("batch_id") - F.lit(first), F.lit(stretch))
+        with unsorted_folders(spark, BATCH_FOLDERS + 1):  # and one for rows without a batch
+            csv_files.write_scored_csv(scored.withColumn("batch_id", batch), csv_dir, folders_by=["batch_id"])
     return csv_files.read_scored_csv(spark, csv_dir)
 
 

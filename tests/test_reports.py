@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from quotecast.operators import quality, reports, scoring
 from quotecast.plans import archive, messages
 from quotecast.sources import csv_files
 from quotecast.sources.tables import read_table
+from tests.conftest import rows_of
 
 
 def test_approx_quantiles_rank_bound(spark, odd_dir):
@@ -213,3 +215,15 @@ def test_symbols_of_other_programs_are_read_as_written(spark, scratch):
         rows = rows.withColumn(name, F.lit(None).cast("timestamp" if name == "bar_ts" else "double"))
     csv_files.write_scored_csv(rows, f"{scratch}/own")
     assert sorted(r.symbol for r in csv_files.read_scored_csv(spark, f"{scratch}/own").collect()) == sorted(own)
+
+
+def test_many_archived_batches_are_read_from_few_folders(spark, scratch):
+    start = datetime(2024, 2, 5, tzinfo=timezone.utc)
+    rows = [(1.0, 2.0, 0.5, 1.5, 10.0, start, 1.25, f"S{k}", 1000 + 7 * k, start) for k in range(300)]
+    columns = "open double, high double, low double, close double, volume double, bar_ts timestamp, predicted_close double"
+    scored = spark.createDataFrame(rows, f"{columns}, symbol string, batch_id long, written_at timestamp")
+    scored.write.parquet(f"{scratch}/scored_bars.parquet")
+    read = archive.read_scored_csv(spark, scratch)
+    folders = {path.split("/")[-2] for path in read.inputFiles()}
+    assert 1 < len(folders) <= archive.BATCH_FOLDERS and all(name.startswith("batch_id=") for name in folders)
+    assert rows_of(read) == rows_of(scored.select(*read.columns))
