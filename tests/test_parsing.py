@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotecast.operators import messages as msg
 from quotecast.operators import payloads as pl
+from quotecast.plans import messages
+from quotecast.session import OPEN_FOLDERS_CONF
 
 UTC = dt.timezone.utc
 TICKERS_SCHEMA = "symbol string, source_tz string"
@@ -224,3 +228,18 @@ def test_large_symbol_tables_are_not_broadcast(spark):
     assert over_bound.count() == within_bound.count() == 50  # de-duplicated either way
     assert "broadcast" not in over_bound._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" in within_bound._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_records_are_split_without_sorting_them(spark, small_dir, scratch, monkeypatch):
+    """Sorting would take memory for all records of a task."""
+    write, open_folders = DataFrameWriter.parquet, []
+
+    def noted(writer, path, *args, **kwargs):
+        open_folders.append(int(spark.conf.get(OPEN_FOLDERS_CONF, "0")))
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(OPEN_FOLDERS_CONF, None)
+    messages.quarantine_bad_messages(spark, small_dir, f"{scratch}/out")
+    assert open_folders == [2] and spark.conf.get(OPEN_FOLDERS_CONF, None) == before
+    assert {path.name for path in Path(scratch, "out").glob("outcome=*")} == {"outcome=bars", "outcome=quarantine"}
