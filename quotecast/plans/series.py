@@ -29,7 +29,8 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol, the five others whose one-minute returns follow its own most closely."""
     work_root(spark)
-    return peers.correlated_symbols(training_bars(spark, data_dir).checkpoint(eager=True))
+    closes = training_bars(spark, data_dir).select("symbol", "bar_ts", "close")
+    return peers.correlated_symbols(closes.checkpoint(eager=True))
 
 
 # -- DuckDB statements -------------------------------------------------------------

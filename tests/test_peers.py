@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quotecast.operators import peers
@@ -75,3 +76,20 @@ def test_ranks_are_limited_and_ties_go_by_name(spark):
 
 def test_no_bars_give_no_pairs(spark):
     assert peers.correlated_symbols(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_only_the_closest_peers_leave_a_task():
+    """Sums of all pairs stay in the task, also where a frame ends within a day."""
+    draw = np.random.default_rng(7)
+    rows = [
+        {"symbol": f"{'AB'[block]}{k}", "day": day, "second": 0, "minutes": np.arange(40, dtype="int16"),
+         "moves": draw.normal(0, 1, 40), "block": block, "low": 0, "high": 1}
+        for day in range(3) for block in range(2) for k in range(20)
+    ]
+    frames = [pd.DataFrame(rows[start : start + 50]) for start in range(0, len(rows), 50)]
+    found = pd.concat(peers._closest_of_blocks(iter(frames), min_common=30, ranks=2))
+    assert len(found) == 2 * 40 and set(found["n"]) == {120}
+    moves = {s: np.concatenate([r["moves"] for r in rows if r["symbol"] == s]) for s in {r["symbol"] for r in rows}}
+    for symbol, closest in found.groupby("symbol"):
+        others = sorted((-np.corrcoef(moves[symbol], moves[s])[0, 1], s) for s in moves if s[0] != symbol[0])
+        assert list(closest["peer"]) == [s for _, s in others[:2]]
