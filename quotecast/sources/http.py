@@ -17,7 +17,7 @@ import urllib.request
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,19 @@ from quotecast.session import ship_code_by_value
 PAYLOAD_SCHEMA = (
     "payload_id long, symbol string, request_url string, fetched_at timestamp, status_code int, body string, error string"
 )
+_FETCHED = pa.schema(
+    [
+        ("payload_id", pa.int64()),
+        ("symbol", pa.string()),
+        ("request_url", pa.string()),
+        ("fetched_at", pa.int64()),
+        ("status_code", pa.int32()),
+        ("body", pa.string()),
+        ("error", pa.string()),
+    ]
+)
+# Characters of URLs and responses that a task collects before it hands them on.
+MOST_HELD = 4 << 20
 DEFAULT_BASE_URL = "https://quotes.example.invalid/query"
 
 
@@ -42,30 +55,36 @@ def request_urls(tickers: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFr
 
 
 def _fetcher(api_key: str | None, timeout_seconds: float, strict: bool):
-    def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fetch(symbol: str | None, url: str) -> tuple:
+        full = url
+        if api_key and url.lower().startswith(("http://", "https://")):
+            full = url + ("&" if "?" in url else "?") + urllib.parse.urlencode({"apikey": api_key})
+        fetched_at = time.time_ns() // 1000
+        status, body, error = None, None, None
+        try:
+            with urllib.request.urlopen(full, timeout=timeout_seconds) as resp:
+                status = getattr(resp, "status", None) or 200
+                body = resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as exc:
+            status, error = exc.code, f"HTTP {exc.code}"
+        except Exception as exc:
+            error = f"{type(exc).__name__}: {exc}"
+        if strict and error is not None:
+            raise RuntimeError(f"could not read {url}: {error}")
+        payload_id = uuid.uuid4().int >> 65  # 63 random bits
+        return payload_id, symbol, url, fetched_at, status, body, error
+
+    def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for symbol, url in zip(batch["symbol"], batch["url"]):
-                full = url
-                if api_key and url.lower().startswith(("http://", "https://")):
-                    full = url + ("&" if "?" in url else "?") + urllib.parse.urlencode({"apikey": api_key})
-                fetched_at = pd.Timestamp(time.time(), unit="s", tz="UTC").floor("us")
-                status, body, error = None, None, None
-                try:
-                    with urllib.request.urlopen(full, timeout=timeout_seconds) as resp:
-                        status = getattr(resp, "status", None) or 200
-                        body = resp.read().decode("utf-8", errors="replace")
-                except urllib.error.HTTPError as exc:
-                    status, error = exc.code, f"HTTP {exc.code}"
-                except Exception as exc:
-                    error = f"{type(exc).__name__}: {exc}"
-                if strict and error is not None:
-                    raise RuntimeError(f"could not read {url}: {error}")
-                payload_id = uuid.uuid4().int >> 65  # 63 random bits
-                rows.append((payload_id, symbol, url, fetched_at, status, body, error))
-            yield pd.DataFrame(
-                rows, columns=["payload_id", "symbol", "request_url", "fetched_at", "status_code", "body", "error"]
-            ).astype({"status_code": "Int32"})
+                rows.append(fetch(symbol.as_py(), url.as_py()))
+                held += len(rows[-1][2] or "") + len(rows[-1][5] or "")
+                if held >= MOST_HELD:
+                    yield pa.record_batch([*map(pa.array, zip(*rows), _FETCHED.types)], schema=_FETCHED)
+                    rows, held = [], 0
+            if rows:
+                yield pa.record_batch([*map(pa.array, zip(*rows), _FETCHED.types)], schema=_FETCHED)
 
     return fetch_all
 
@@ -84,8 +103,9 @@ def fetch_payloads(
     fetches its rows again, which the API treats as new requests.
     """
     ship_code_by_value()
-    spread = urls.repartition(max(1, int(max_parallel_requests)))
-    return spread.mapInPandas(_fetcher(api_key, timeout_seconds, strict), PAYLOAD_SCHEMA)
+    spread = urls.select("symbol", "url").repartition(max(1, int(max_parallel_requests)))
+    fetched = spread.mapInArrow(_fetcher(api_key, timeout_seconds, strict), PAYLOAD_SCHEMA.replace("timestamp", "long"))
+    return fetched.withColumn("fetched_at", F.timestamp_micros("fetched_at"))
 
 
 def read_payload_files(spark, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +82,13 @@ def test_saved_payload_files_read_as_payloads(spark, scratch):
     statuses = sorted(r.status for r in pl.payload_status(payloads).collect())
     assert statuses == ["not_json", "ok"]
     assert pl.explode_time_series(payloads, strict=False).count() == 1
+
+
+def test_responses_are_handed_on_before_they_pile_up():
+    """Made-up responses of half a million characters each, all in one batch."""
+    url = "data:text/plain," + "x" * 500_000
+    batch = pa.record_batch([pa.array([f"S{k}" for k in range(20)]), pa.array([url] * 20)], ["symbol", "url"])
+    parts = list(http._fetcher(None, 5.0, True)(iter([batch])))
+    assert max(part.nbytes for part in parts) < http.MOST_HELD + 2_000_000
+    assert [s for part in parts for s in part["symbol"].to_pylist()] == [f"S{k}" for k in range(20)]
+    assert all(len(body) == 500_000 for part in parts for body in part["body"].to_pylist())
