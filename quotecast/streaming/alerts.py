@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from quotecast.operators.messages import RECORD_ORDER, parse_records
 from quotecast.session import ship_code_by_value
 
-STRETCH_MICROS = 4 * 3600 * 1_000_000
+STRETCH_MICROS = 24 * 3600 * 1_000_000
 _BAR = ["bar_ts", "close", *RECORD_ORDER]
+_KINDS = ["int64", "float64", "int64", object, "int64", "int64"]
 _BARS = (
     "bar_ts array<long>, close array<double>, "
     "timestamp array<long>, topic array<string>, partition array<int>, offset array<long>"
@@ -28,12 +29,21 @@ _BARS = (
 _CHANGES = "symbol string, bar_ts long, close double, reference_ts long, change double"
 
 
-def find_moves(bars: pd.DataFrame, start: int, span: int, threshold: float) -> dict[int, tuple[float, int, float]]:
+def latest_bars(bars: list[np.ndarray]) -> list[np.ndarray]:
+    """The latest record of each bar, in order of bar time; the arrays are those of ``_BAR``."""
+    at, _, *order = bars
+    rows = np.lexsort([*order[::-1], at])
+    rows = rows[np.append(at[rows][1:] != at[rows][:-1], True)]
+    return [column[rows] for column in bars]
+
+
+def find_moves(
+    at: np.ndarray, close: np.ndarray, start: int, span: int, threshold: float
+) -> dict[int, tuple[float, int, float]]:
     """Close, reference time and change of the bars from ``start`` on that moved by the threshold.
 
-    ``bars`` is in order of time.  A bar's reference is the earliest bar of the ``span`` before it.
+    ``at`` is in ascending order.  A bar's reference is the earliest bar of the ``span`` before it.
     """
-    at, close = bars["bar_ts"].to_numpy(), bars["close"].to_numpy()
     reference = np.searchsorted(at, at - span)
     compared = np.flatnonzero((reference < np.arange(len(at))) & (close[reference] > 0) & (at >= start))
     reference = reference[compared]
@@ -59,12 +69,13 @@ def price_alerts(
 
     def watch(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         symbol, number = key
-        bars = pd.DataFrame(dict(zip(_BAR, state.get))) if state.exists else None
-        known = find_moves(bars, number * stretch, micros, threshold) if state.exists else {}
+        bars = [np.array(column, kind) for column, kind in zip(state.get, _KINDS)] if state.exists else None
+        known = find_moves(*bars[:2], number * stretch, micros, threshold) if state.exists else {}
         for frame in frames:
-            bars = pd.concat([bars, frame[_BAR]]).sort_values(["bar_ts", *RECORD_ORDER]).drop_duplicates("bar_ts", keep="last")
-        state.update(tuple(bars[name].tolist() for name in _BAR))
-        found = find_moves(bars, number * stretch, micros, threshold)
+            new = [frame[name].to_numpy(kind) for name, kind in zip(_BAR, _KINDS)]
+            bars = latest_bars(new if bars is None else [np.concatenate(both) for both in zip(bars, new)])
+        state.update(tuple(column.tolist() for column in bars))
+        found = find_moves(*bars[:2], number * stretch, micros, threshold)
         changed = [t for t in known.keys() | found.keys() if known.get(t) != found.get(t)]
         if changed:
             rows = [(symbol, t, *found.get(t, (None, None, None))) for t in changed]

@@ -64,3 +64,19 @@ def test_alerts_across_stretches_and_symbols(spark, small_dir, scratch):
         changes, f"{scratch}/out", f"{scratch}/checkpoint", "t_alerts", KEY, streams.PRICE_ALERT_SCHEMA
     ).collect()
     assert sorted((f"{r.bar_ts:%H:%M}", f"{r.reference_ts:%H:%M}") for r in got) == [("08:14", "07:59"), ("08:15", "08:14")]
+
+
+def test_a_symbols_day_is_one_group_and_compared_across_midnight(spark, scratch):
+    """Each group costs time of its own, however few bars it holds."""
+    tickers = spark.createDataFrame([("ACME", "UTC")], "symbol string, source_tz string")
+    rows = [record(hour, f"{hour:02}:30", 10.0 + hour) for hour in range(24)]
+    rows += [record(30, "23:55", 40.0), (bytearray(b"2024-02-06 00:05:00"), *record(31, "00:05", 50.0)[1:])]
+    topic.publish(spark.createDataFrame(rows, MESSAGE_SCHEMA), f"{scratch}/topics", "q")
+    changes = alerts.price_alerts(topic.read_message_stream(spark, f"{scratch}/topics", "q"), tickers)
+    sink = monitors.update_log_sink(f"{scratch}/out", KEY, streams.PRICE_ALERT_SCHEMA)
+    writer = changes.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{scratch}/cp")
+    query = writer.trigger(availableNow=True).start()
+    sc.run_available_now(query)
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 2
+    found = monitors.read_latest_versions(spark, f"{scratch}/out", KEY, streams.PRICE_ALERT_SCHEMA).collect()
+    assert [(f"{r.bar_ts:%d %H:%M}", f"{r.reference_ts:%d %H:%M}", r.change) for r in found] == [("06 00:05", "05 23:55", 0.25)]
