@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 
 # Python counts a few more characters as white space than the tokenisers do,
@@ -18,6 +19,12 @@ import pyarrow as pa
 _AMONG_SPACES = re.compile(r"\s (?!\S)")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \n])")
 
+# By its last two bytes, whether a character may be white space; and by its first byte.
+_ENDS_SPACE, _STARTS_SPACE = np.zeros((256, 256), bool), np.zeros(256, bool)
+for _space in (chr(k).encode() for k in range(0x3001) if chr(k).isspace()):
+    _ENDS_SPACE[_space[-2] if len(_space) > 1 else slice(None), _space[-1]] = True
+    _STARTS_SPACE[_space[0]] = True
+
 
 def words_with_space(text: str) -> list[str]:
     """Parts of ``text`` that tokenise on their own; joined they give the text.
@@ -33,6 +40,19 @@ def words_with_space(text: str) -> list[str]:
     return [first, *parts] if first else parts
 
 
+def word_starts(content: np.ndarray) -> np.ndarray:
+    """Positions in UTF-8 bytes where a text can be cut into parts that tokenise on their own.
+
+    They lie before a space or line end that follows a word, and behind a single line
+    end between two words.
+    """
+    gaps = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
+    gaps = gaps[gaps > 0]
+    gaps = gaps[~_ENDS_SPACE[content[gaps - 2], content[gaps - 1]]]
+    words = gaps[(content[gaps] == ord("\n")) & (gaps + 1 < len(content))] + 1
+    return np.concatenate([gaps, words[~_STARTS_SPACE[content[words]]]])
+
+
 class WordCache:
     """Encodes texts by their words, each word once as long as it is remembered.
 

@@ -18,12 +18,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quotecast.llm.pretokens import WordCache, texts_by_size
+from quotecast.llm.pretokens import word_starts
 from quotecast.llm.staging import Scratch
 from quotecast.session import ship_code_by_value
 
@@ -100,26 +101,76 @@ def take_ids(batches: list[np.ndarray], first: int, count: int) -> np.ndarray:
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
-def encode_words(tokenizer: Tokenizer, dtype: np.dtype, words: list[str]) -> list[bytes]:
-    """The ids of each word (with its leading space), as bytes.
+class WordEncoder:
+    """Encodes many texts at once by their words, each word once as long as it is remembered.
 
-    Plain words are encoded together, one on each line, which costs half as much
-    as one by one: a line end between two words is always a token of its own.
+    Words and their ids are Arrow arrays, so that no Python object is made for every
+    word of a text.  The memory starts anew beyond ``most`` words, which bounds it.
     """
-    line_end = tokenizer.encode("\n", add_special_tokens=False).ids
-    plain = [word for word in words if len(line_end) == 1 and _PLAIN.fullmatch(word)]
-    found = {}
-    for start in range(0, len(plain), 1000):
-        some = plain[start : start + 1000]
-        encoded = tokenizer.encode_batch_fast(["\n".join(some) + "\n"], add_special_tokens=False)[0]
-        ids = np.array(encoded.ids, dtype)
-        ends = np.flatnonzero(ids == line_end[0]) * dtype.itemsize
-        content, starts = ids.tobytes(), [0, *(ends + dtype.itemsize).tolist()]
-        found.update((word, content[a:b]) for word, a, b in zip(some, starts, ends.tolist()))
-    for word in words:
-        if word not in found:
-            found[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype).tobytes()
-    return [found[word] for word in words]
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype, most: int = 2_000_000):
+        self._tokenizer, self._dtype, self._most = tokenizer, dtype, most
+        self._line_end = self._encode_one("\n")
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(self._dtype)))
+
+    def _encode_one(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._dtype)
+
+    def _learn(self, words: pa.BinaryArray) -> None:
+        """Remember the ids of new words (with their leading space).
+
+        Plain words are encoded together, one on each line, which costs far less than
+        one by one: a line end between two words is always a token of its own.
+        """
+        texts = [word.decode("utf-8", "replace") for word in words.to_pylist()]
+        is_plain = np.array([len(self._line_end) == 1 and _PLAIN.fullmatch(text) is not None for text in texts], bool)
+        plain = [text for text, found in zip(texts, is_plain) if found]
+        lines = [self._encode_one("\n".join(plain[k : k + 1000]) + "\n") for k in range(0, len(plain), 1000)]
+        ids = np.concatenate([*lines, np.empty(0, self._dtype)])
+        ends = np.flatnonzero(ids == self._line_end[0])[: len(plain)]
+        others = [self._encode_one(text) for text, found in zip(texts, is_plain) if not found]
+        counts = [0, *(np.diff(ends, prepend=-1) - 1), *map(len, others)]
+        values = np.concatenate([np.delete(ids, ends), *others])
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(values))
+        self._words = pa.concat_arrays([self._words, words.filter(pa.array(is_plain)), words.filter(pa.array(~is_plain))])
+        self._ids = pa.concat_arrays([self._ids, lists])
+
+    def _ids_of(self, words: pa.BinaryArray) -> pa.ListArray:
+        unseen = words.filter(pc.is_null(pc.index_in(words, value_set=self._words)))
+        if len(self._words) + len(unseen) > self._most:
+            self._forget()
+            unseen = words
+        if len(unseen):
+            self._learn(unseen)
+        return self._ids.take(pc.index_in(words, value_set=self._words))
+
+    def encode(self, texts: pa.BinaryArray) -> list[np.ndarray]:
+        """The ids of each text; null texts have none, and bytes that are not UTF-8 count as U+FFFD."""
+        texts = pa.concat_arrays([pc.fill_null(texts, b"")])
+        starts = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
+        content = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[starts[0] : starts[-1]]
+        starts = starts - starts[0]
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[starts] = is_cut[word_starts(content)] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, starts)]
+        return [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _slices(batch: pa.RecordBatch, most_bytes: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``most_bytes`` of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+    number = np.cumsum(sizes, dtype=np.int64) // most_bytes
+    bounds = [0, *(np.flatnonzero(np.diff(number)) + 1), len(batch)]
+    for start, end in zip(bounds, bounds[1:]):
+        yield batch.slice(start, end - start)
 
 
 def _write_batches(
@@ -129,22 +180,20 @@ def _write_batches(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     dtype = np.dtype(np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
     end = np.array([end_id], dtype)
-    words = WordCache(partial(encode_words, tokenizer, dtype))
+    words = WordEncoder(tokenizer, dtype)
     file, number = None, 0
-    for batch in batches:
-        for some, texts in texts_by_size(batch):
-            rows = []
-            for encoded, part in zip(words.encode(texts), some["part"]):
-                if file and file.written >= ids_per_file:
-                    file.close()
-                    file, number = None, number + 1
-                # Names sort in the order of the documents.
-                file = file or SequenceFile(folder, f"tokens-{part.as_py():08}-{number:06}", length, dtype)
-                ids = np.frombuffer(encoded, dtype)
-                rows.append((file.name, file.add(np.concatenate([ids, end])), len(ids) + 1))
-            names, first, counts = zip(*rows)
-            arrays = [some["doc_id"], pa.array(names), pa.array(first, pa.int64()), pa.array(counts, pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "file", "first", "n_tokens"])
+    for some in (rows for batch in batches if len(batch) for rows in _slices(batch)):
+        rows = []
+        for ids, part in zip(words.encode(some["text"].cast(pa.binary())), some["part"]):
+            if file and file.written >= ids_per_file:
+                file.close()
+                file, number = None, number + 1
+            # Names sort in the order of the documents.
+            file = file or SequenceFile(folder, f"tokens-{part.as_py():08}-{number:06}", length, dtype)
+            rows.append((file.name, file.add(np.concatenate([ids, end])), len(ids) + 1))
+        names, first, counts = zip(*rows)
+        arrays = [some["doc_id"], pa.array(names), pa.array(first, pa.int64()), pa.array(counts, pa.int64())]
+        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "file", "first", "n_tokens"])
     if file:
         file.close()
 
