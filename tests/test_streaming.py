@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import time
 
 import numpy as np
 import pytest
@@ -132,6 +133,26 @@ def test_keep_all_and_latest_modes(spark, scratch):
     assert sc.read_scored_output(spark, f"{scratch}/latest").count() == 1
 
 
+def test_sink_writes_a_batch_in_two_jobs(spark, scratch):
+    """One job writes the batch and one looks for a first row, as small batches mostly cost their jobs."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    write, row = sc.csv_batch_sink(f"{scratch}/out"), spark.createDataFrame([("A",)], "symbol string")
+    batch = row.select(*[F.col("symbol") if c == "symbol" else F.lit(None).cast("double").alias(c) for c in COLS])
+    try:
+        context.setJobGroup(f"{scratch}/sink", "the sink")
+        write(batch, 0)
+        write(batch.filter("symbol = 'B'"), 1)
+        context.setJobGroup(f"{scratch}/after", "a job that is listed after those of the sink")
+        spark.range(1).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.job.description", None)
+    while not tracker.getJobIdsForGroup(f"{scratch}/after"):
+        time.sleep(0.1)
+    assert len(tracker.getJobIdsForGroup(f"{scratch}/sink")) == 4
+    assert [os.path.basename(f) for f in glob.glob(f"{scratch}/out/batch_id=*")] == ["batch_id=0"]
+
+
 def test_rate_limit_caps_every_batch(spark, small_dir):
     out = streams.stream_rate_limit(spark, small_dir, max_records=150)
     assert same(out, batch_scored(spark, small_dir))
