attach_predictions: leave the bars in place while they are numbered

Symptom: Every bar was shuffled once more only to learn where its symbol's numbering starts in its partition.
Evidence: That table had 413 rows for 2.4 million bars, but Spark took it to be as large as the bars and wrote 91 MB of them for the join.
Fix: The table is kept once it is built, counted, and broadcast if it has at most 100,000 rows; a larger one is still joined by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1230 -> 915 s, shuffle 2.64 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.61 GB, longest task 43 -> 50 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5739 -> 3738 s, shuffle 15.39 -> 10.06 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 9.54 GB, longest task 64 -> 68 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1161 -> 804 s, shuffle 2.64 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.61 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -17,6 +17,8 @@ from quotecast.functions.bars import FEATURE_COLUMNS, NUMBER_COLUMNS
 from quotecast.session import work_root
 
 INDEX_ORDER = ["bar_ts", *NUMBER_COLUMNS]
+# Tables of group starts up to this many rows (a few MB) are broadcast to every task.
+MAX_BROADCAST_STARTS = 100_000
 
 
 def index_within_groups(
@@ -46,7 +48,10 @@ def index_within_groups(
         *[F.col(c).alias(f"_o_{c}") for c in group_cols],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
         "_first",
-    )
+    ).checkpoint(eager=True)
+    if offsets.limit(MAX_BROADCAST_STARTS + 1).count() <= MAX_BROADCAST_STARTS:
+        # Spark takes this table to be as large as the rows, and would shuffle them for the join.
+        offsets = F.broadcast(offsets)
     cond = F.col("_pid") == F.col("_o_pid")
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))

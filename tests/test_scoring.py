@@ -102,6 +102,22 @@ def test_index_rows_spans_partitions(spark):
     assert out.filter(F.col("row_idx").cast("double") != F.col("open")).count() == 0
 
 
+@pytest.mark.parametrize("most_starts", [positions.MAX_BROADCAST_STARTS, 0])
+def test_bars_stay_in_place_while_group_starts_are_few(spark, monkeypatch, most_starts):
+    monkeypatch.setattr(positions, "MAX_BROADCAST_STARTS", most_starts)
+    bars = odd_bars(spark).unionByName(fixture_bars(spark))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the bars were many
+    try:
+        indexed = positions.index_rows(bars)
+        plan = indexed._jdf.queryExecution().executedPlan().toString()
+        found = sorted((r.symbol or "", r.row_idx) for r in indexed.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ("Exchange hashpartitioning" in plan) == (most_starts == 0)
+    assert found == [("", 0), ("", 1), *[("AAA", k) for k in range(6)]]
+
+
 def test_attach_predictions_law(spark):
     bars = odd_bars(spark).unionByName(fixture_bars(spark))
     indexed = positions.index_rows(bars)
