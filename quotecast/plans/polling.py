@@ -57,9 +57,10 @@ def poll_and_score(
         found = [F.count_if(conditions.get(name, F.lit(False))).alias(name) for name in COUNTS]
         return rows.groupBy(clean_symbol(F.col("symbol")).alias("symbol")).agg(*found)
 
+    no_response = F.col("reason") == "no_response"
     parts = [
-        counts(payloads, requests=F.lit(True), failed=F.col("body").isNull()),
-        counts(rows, published=F.col("reason").isNull(), unusable=F.col("reason") != "no_response"),
+        counts(payloads, requests=F.lit(True)),  # reads no response again
+        counts(rows, published=F.col("is_bar"), failed=no_response, unusable=~no_response),
         counts(scored, scored=F.col("predicted_close").isNotNull()),
     ]
     account = parts[0].union(parts[1]).union(parts[2])

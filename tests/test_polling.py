@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from quotecast.plans import ingest
 from quotecast.plans.polling import poll_and_score
 from quotecast.streaming import scorer
 
@@ -44,3 +45,18 @@ def test_a_round_accounts_for_every_request(spark, scratch):
     assert scorer.read_scored_output(spark, f"{scratch}/scored").count() == 8
     with pytest.raises(ValueError, match="another round"):
         poll(2)
+
+
+def test_bars_and_skipped_payloads_are_read_apart(spark, scratch):
+    bodies = [json.dumps(response) for response in RESPONSES.values()] + [None, "", "[1]", json.dumps(RESPONSES["good"])]
+    payloads = spark.createDataFrame([(k, None if k == 0 else "AAA", body) for k, body in enumerate(bodies)], "payload_id long, symbol string, body string")
+    rows = ingest.extract_once(spark, payloads, f"{scratch}/skipped")
+    bars = rows.where("is_bar")
+    assert "PartitionFilters: [isnotnull(is_bar" in bars._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.payload_id, r.symbol or "", r.key) for r in bars.collect()) == [
+        (0, "", "2024-02-05 09:30:00"), (0, "", "2024-02-05 09:31:00"), (1, "AAA", "2024-02-05 09:32:00"), (1, "AAA", "n/a"),
+        (7, "AAA", "2024-02-05 09:30:00"), (7, "AAA", "2024-02-05 09:31:00"),
+    ]
+    skipped = spark.read.parquet(f"{scratch}/skipped").collect()
+    assert sorted((r.payload_id, r.reason) for r in skipped) == [(2, "rate_limited"), (4, "no_response"), (5, "empty_body"), (6, "not_json")]
+    assert ingest.extract_once(spark, payloads.where("payload_id > 99")).count() == 0
