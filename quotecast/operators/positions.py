attach_predictions: parse the records once to number their bars

Symptom: The sort that numbers the bars ran everything before it twice, once only to choose its ranges.
Evidence: Two stages each read the same 138 MB of shuffled records and parsed them, at about 25 CPU seconds each.
Fix: The parsed bars are kept on the executors' disks until they are sorted, never in memory; bars that the caller has cached are used as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1230 -> 915 s, shuffle 2.64 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.61 GB, longest task 43 -> 50 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5739 -> 3738 s, shuffle 15.39 -> 10.06 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 9.54 GB, longest task 64 -> 68 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1161 -> 804 s, shuffle 2.64 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.61 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from pyspark.storagelevel import StorageLevel
 
 from quotecast.functions.bars import FEATURE_COLUMNS, NUMBER_COLUMNS
 from quotecast.session import work_root
@@ -27,18 +28,27 @@ def index_within_groups(
     """Add ``out`` = 0, 1, 2 ... within each group, ascending by ``order_cols``.
 
     Nulls sort first and NaN last; rows equal in every order column may take
-    their positions in any order.  The sorted, locally numbered rows are
-    checkpointed to the session's checkpoint folder so the counts and the
-    rows agree even if a task is recomputed after an executor is lost.
+    their positions in any order.  The sort reads its input twice, first to choose
+    the ranges, so the rows are kept on the executors' disks meanwhile and ``df``
+    runs once.  The sorted, locally numbered rows are checkpointed to the session's
+    checkpoint folder so the counts and the rows agree even if a task is recomputed
+    after an executor is lost.
     """
     work_root(df.sparkSession)
     sort_keys: list[Column] = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
-    numbered = (
-        df.orderBy(*sort_keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    cached = df.storageLevel != StorageLevel.NONE  # by the caller, who may still need it
+    if not cached:
+        df.persist(StorageLevel.DISK_ONLY)
+    try:
+        numbered = (
+            df.orderBy(*sort_keys)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        if not cached:
+            df.unpersist()
     counts = numbered.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )

@@ -102,6 +102,21 @@ def test_index_rows_spans_partitions(spark):
     assert out.filter(F.col("row_idx").cast("double") != F.col("open")).count() == 0
 
 
+def test_indexing_runs_its_input_once(spark):
+    runs = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        runs.add(1)
+        return row
+
+    source = spark.createDataFrame(fixture_bars(spark).rdd.map(seen), BARS_SCHEMA)
+    assert positions.index_rows(source).count() == runs.value == 3
+    held = fixture_bars(spark).persist()
+    assert positions.index_within_groups(held, ["symbol"], ["bar_ts"]).count() == 3
+    assert held.storageLevel.useMemory  # the caller's own cache stays
+    held.unpersist()
+
+
 @pytest.mark.parametrize("most_starts", [positions.MAX_BROADCAST_STARTS, 0])
 def test_bars_stay_in_place_while_group_starts_are_few(spark, monkeypatch, most_starts):
     monkeypatch.setattr(positions, "MAX_BROADCAST_STARTS", most_starts)
